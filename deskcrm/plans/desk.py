@@ -29,6 +29,7 @@ CUSTOM_FIELDS = {
 # Audit change events name custom fields by their id as text.
 TIME_SPENT_FIELD = "34347708"
 PRIORITY_FIELD = "33471847"
+STATUS_FIELD = "status"
 
 # Organization the desk leaves out of satisfaction reporting.
 EXCLUDED_ORGANIZATION = 360023063623
