@@ -1,0 +1,44 @@
+"""Distinct counts per group from a HyperLogLog++ sketch, exact where groups are small.
+
+A sketch keeps a fixed-size state per group, so a group with billions of rows
+costs no more shuffle than one with ten. Its error is relative, which hurts
+most on small groups (one hash collision among ten values is a 10% error).
+``distinct_estimate`` therefore counts exactly the groups whose estimate is at
+most ``exact_below``: those hold few distinct values each, so the extra shuffle
+of their distinct (group, value) pairs is bounded by ``exact_below`` per group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Relative standard deviation of the sketch; 1% keeps estimates of large groups
+# well inside a 5% error bound.
+SKETCH_RSD = 0.01
+EXACT_BELOW = 1000
+
+
+def distinct_estimate(df: DataFrame, groups: Sequence[str], value: str, out: str,
+                      rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """One row per group (NULL keys are a group): ``out`` = distinct non-NULL ``value`` count.
+
+    Large groups get the sketch estimate, groups estimated at ``exact_below`` or
+    less the exact count; the result column is a double either way.
+    """
+    groups = list(groups)
+    sketch = df.groupBy(*groups).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    small = sketch.filter(F.col("_est") <= exact_below).select(*groups)
+    rows = df.select(*groups, value).filter(F.col(value).isNotNull())
+    cond = None
+    for g in groups:
+        part = rows[g].eqNullSafe(small[g])
+        cond = part if cond is None else cond & part
+    exact = (rows.join(small, cond, "left_semi").distinct()
+             .groupBy(*groups).agg(F.count(F.lit(1)).alias("_exact")))
+    joined = sketch.alias("s").join(
+        exact.alias("e"), [F.col(f"s.{g}").eqNullSafe(F.col(f"e.{g}")) for g in groups], "left")
+    return joined.select(*[F.col(f"s.{g}").alias(g) for g in groups],
+                         F.coalesce(F.col("e._exact"), F.col("s._est")).cast("double").alias(out))

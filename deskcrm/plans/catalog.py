@@ -76,6 +76,7 @@ BUILDERS: dict[str, Callable[[Products], DataFrame]] = {
         p["ticket_kafka_version"], p["bundle_usage"], p["ticket_metric"], p["ticket_time_spent"]),
     "ticket_csat": lambda p: desk.ticket_csat(p["satisfaction_rating"], p["ticket"]),
     "csat_trend": lambda p: desk.csat_trend(p["ticket_csat"], p.as_of),
+    "csat_trend_by_type": lambda p: desk.csat_trend(p["ticket_csat"], p.as_of, by_type=True),
     "crm_account_snapshot": lambda p: crm.account_snapshot(p.raw.crm_accounts),
     "crm_opportunity_snapshot": lambda p: crm.opportunity_snapshot(p.raw.crm_opportunities),
     "crm_user_snapshot": lambda p: crm.user_snapshot(p.raw.crm_users),
