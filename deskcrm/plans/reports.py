@@ -152,14 +152,35 @@ def organization_monthly_tickets(latest: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(solved, F.col("id"))).alias("solved")))
 
 
+def lower_median(values: DataFrame, groups: Sequence[str], value: str, out: str) -> DataFrame:
+    """Exact lower median per group: the value at position ceil(n/2) of the sorted non-NULL values.
+
+    Values are first counted per (group, value), so repeated values collapse
+    map-side and a large group is never gathered as a list; the running count
+    then runs over the distinct values of each group only.
+    """
+    groups = list(groups)
+    present = values.filter(F.col(value).isNotNull())
+    hist = present.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_k"))
+    w = Window.partitionBy(*groups)
+    ordered = w.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = hist.select(*groups, value, F.sum("_k").over(ordered).alias("_upto"),
+                         F.sum("_k").over(w).alias("_n"))
+    return (ranked.filter(F.col("_upto") >= F.ceil(F.col("_n") / 2))
+            .groupBy(*groups).agg(F.min(value).alias(out)))
+
+
 def ticket_type_monthly_response(ticket_df: DataFrame) -> DataFrame:
     """Per support type and month: tickets, tickets with a reply, lower median reply hours."""
     per_ticket = ticket_df.groupBy("id", "type").agg(
         F.max("ttfr_hours").alias("v"), month_start(F.min("created_at")).alias("month"))
-    return per_ticket.groupBy("type", "month").agg(
-        F.count_distinct("id").alias("tickets"),
-        F.count_distinct(F.when(F.col("v").isNotNull(), F.col("id"))).alias("with_reply"),
-        F.percentile_disc(F.lit(0.5), F.col("v")).alias("median_ttfr_hours"))
+    counts = per_ticket.groupBy("type", "month").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count("v").alias("with_reply"))
+    median = lower_median(per_ticket, ["type", "month"], "v", "median_ttfr_hours")
+    keys = [counts[k].eqNullSafe(median[k]) for k in ("type", "month")]
+    return counts.join(median, keys, "left").select(
+        counts["type"], counts["month"], "tickets", "with_reply", "median_ttfr_hours")
 
 
 def reopen_rate_by_organization(ticket_df: DataFrame, metric: DataFrame) -> DataFrame:
