@@ -71,9 +71,8 @@ BUILDERS: dict[str, Callable[[Products], DataFrame]] = {
     "organization": lambda p: desk.organization(p.raw.organizations),
     "satisfaction_rating": lambda p: desk.satisfaction_rating(p.raw.satisfaction_ratings),
     "ticket": lambda p: desk.ticket(
-        p["ticket_latest"], p["organization"], p["desk_user"], p["ticket_priority"],
-        p["ticket_initial_priority"], p["ticket_component"], p["ticket_cause"],
-        p["ticket_kafka_version"], p["bundle_usage"], p["ticket_metric"], p["ticket_time_spent"]),
+        p["ticket_latest"], p["organization"], p["desk_user"], p["ticket_data"],
+        p["ticket_initial_priority"], p["ticket_metric"], p["ticket_time_spent"]),
     "ticket_csat": lambda p: desk.ticket_csat(p["satisfaction_rating"], p["ticket"]),
     "csat_trend": lambda p: desk.csat_trend(p["ticket_csat"], p.as_of),
     "csat_trend_by_type": lambda p: desk.csat_trend(p["ticket_csat"], p.as_of, by_type=True),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskcrm.functions.lookups import component_group, support_type
+from deskcrm.operators.joins import broadcast_if_small
 from deskcrm.operators.nested import flatten_struct_array
 from deskcrm.operators.versions import latest_versions
 
@@ -186,17 +187,40 @@ def satisfaction_rating(satisfaction_ratings: DataFrame) -> DataFrame:
     ).distinct()
 
 
+# Custom fields that become columns of the ticket fact, with the column of
+# ticket_data each one takes its values from.
+FACT_FIELDS = [("priority", "value"), ("component", "value"), ("cause", "value"),
+               ("kafka_version", "value"), ("bundle_usage", "value_binary")]
+
+
+def ticket_fields(ticket_data_df: DataFrame, fields=tuple(FACT_FIELDS)) -> DataFrame:
+    """Per ticket, the distinct values of each fact field as an array (empty when none).
+
+    Values are wrapped in a struct so that a NULL boolean answer whose text is
+    present counts as a value, exactly as in the single-field products. The
+    aggregation runs on ticket_data's partitioning by ticket, so it adds no
+    shuffle, and every field comes from one pass instead of one join each.
+    """
+    def values(name: str, source: str):
+        match = (F.col("field_id") == F.lit(CUSTOM_FIELDS[name])) & F.col("value").isNotNull()
+        return F.collect_set(F.when(match, F.struct(F.col(source).alias("v")))).alias(name)
+
+    return ticket_data_df.groupBy("ticket_id").agg(*[values(n, src) for n, src in fields])
+
+
 def ticket(latest: DataFrame, organization_df: DataFrame, desk_user_df: DataFrame,
-           priority: DataFrame, initial_priority: DataFrame, component: DataFrame,
-           cause: DataFrame, kafka_version: DataFrame, bundle: DataFrame,
-           metric: DataFrame, time_spent: DataFrame) -> DataFrame:
+           ticket_data_df: DataFrame, initial_priority: DataFrame, metric: DataFrame,
+           time_spent: DataFrame) -> DataFrame:
     """Wide ticket fact: latest ticket rows left-joined to every ticket dimension.
 
-    The per-ticket dimensions are joined first, all on the ticket id, so one
-    hash partitioning of the tickets serves them all; organization and assignee
-    names come last, and adaptive execution broadcasts them when they are small
-    or splits the hot organization's partition when they are not. Every
-    combination of tied dimension values is a row; exact copies are removed.
+    Every combination of tied dimension values is a row, exactly as a chain of
+    left joins gives, and exact copies are removed. The per-ticket inputs are
+    all partitioned by ticket id, so they join without further shuffles; the
+    custom fields come from one aggregated pass over ticket_data and are
+    expanded with ``explode_outer`` (an empty list gives one row with NULL).
+    Organization and assignee names are broadcast when their planned size is
+    small; otherwise the joins shuffle and adaptive execution splits the hot
+    organization's partition.
     """
     t = latest.select("id", "organization_id", "assignee_id", "recipient", "status", "subject",
                       "created_at", "updated_at")
@@ -204,19 +228,19 @@ def ticket(latest: DataFrame, organization_df: DataFrame, desk_user_df: DataFram
     def by_ticket(df: DataFrame, *cols: str) -> DataFrame:
         return df.select(F.col("ticket_id").alias("id"), *cols)
 
-    joined = (t
-              .join(by_ticket(priority, "priority"), "id", "left")
+    fields = by_ticket(ticket_fields(ticket_data_df), *[n for n, _ in FACT_FIELDS])
+    joined = (t.join(fields, "id", "left")
               .join(by_ticket(initial_priority, "initial_priority"), "id", "left")
-              .join(by_ticket(component, "component"), "id", "left")
-              .join(by_ticket(cause, "cause"), "id", "left")
-              .join(by_ticket(kafka_version, "kafka_version"), "id", "left")
-              .join(by_ticket(bundle, "bundle_usage"), "id", "left")
               .join(by_ticket(metric, "ttfr", "ttr", "solved_at", "agent_wait_time",
                               "requester_wait_time"), "id", "left")
               .join(by_ticket(time_spent, "time_spent"), "id", "left"))
-    orgs = organization_df.select(F.col("id").alias("organization_id"),
-                                  F.col("name").alias("organization"))
-    users = desk_user_df.select(F.col("id").alias("assignee_id"), F.col("name").alias("assignee"))
+    for name, _ in FACT_FIELDS:
+        joined = joined.withColumn(name, F.explode_outer(F.coalesce(name, F.array()))).withColumn(
+            name, F.col(f"{name}.v"))
+    orgs = broadcast_if_small(organization_df.select(F.col("id").alias("organization_id"),
+                                                     F.col("name").alias("organization")).distinct())
+    users = broadcast_if_small(desk_user_df.select(F.col("id").alias("assignee_id"),
+                                                   F.col("name").alias("assignee")).distinct())
     joined = joined.join(orgs, "organization_id", "left").join(users, "assignee_id", "left")
     return joined.select(
         "id", F.col("id").alias("id2"), "organization", "organization_id", "assignee",

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the folders of test tables.
+"""Shared fixtures: one local Spark session (UTC) and the folders of test tables.
 
 TEST_DATA_DIR names the folder holding the sf0.001, sf0.01 and sf0.1 table sets.
 """
@@ -6,28 +6,18 @@ TEST_DATA_DIR names the folder holding the sf0.001, sf0.01 and sf0.1 table sets.
 from __future__ import annotations
 
 import os
-import sys
 import time
-from collections import Counter
-from datetime import datetime, timezone
-from decimal import Decimal
-from pathlib import Path
 
 import pytest
+from support import data_dir
 
-os.environ["TZ"] = "UTC"
-time.tzset()
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from deskcrm.session import local_session  # noqa: E402
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from deskcrm.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     session = local_session(app_name="deskcrm-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -42,43 +32,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return data_dir("sf0.001")
-
-
-def normalize(value):
-    """A hashable, order-free comparable form of a Spark or DuckDB value."""
-    if value is None:
-        return None
-    if hasattr(value, "asDict"):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(normalize(v) for v in value.values())
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, (float, Decimal)):
-        return round(float(value), 6)
-    return value
-
-
-def as_multiset(rows) -> Counter:
-    return Counter(normalize(r) for r in rows)
-
-
-def duckdb_rows(source_dir: str, sql: str, tables) -> tuple[list[str], list[tuple]]:
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
-    rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
-    return cols, rel.fetchall()
-
-
-RAW_TABLES = ["ticket_audits", "tickets", "ticket_metrics", "satisfaction_ratings", "users",
-              "organizations", "crm_accounts", "crm_users", "crm_user_roles", "role_mappings",
-              "crm_opportunities", "org_account_overrides"]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import RAW_TABLES, as_multiset, duckdb_rows
+from support import RAW_TABLES, as_multiset, duckdb_rows
 
 from deskcrm import products
 from deskcrm.plans.oracle import ORACLE_SQL
