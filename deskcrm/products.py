@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskcrm.plans import analytics, crm, reports
+from deskcrm.plans import analytics, crm, models, reports
 from deskcrm.plans.catalog import DEFAULT_AS_OF, Products
 from deskcrm.sources.raw import RawTables
 
@@ -275,3 +275,18 @@ def approx_top_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_clusters(_p(spark, source_dir)["org_account_mapping"])
+
+
+def bad_csat_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    return models.bad_csat_model(p["ticket_csat"], p["ticket"], p["ticket_metric"])
+
+
+def component_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    return models.component_classifier(p["ticket_latest"], p["ticket_component"])
+
+
+def ticket_volume_forecast(spark: SparkSession, source_dir: str,
+                           as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return models.ticket_volume_forecast(_p(spark, source_dir)["ticket"], as_of)
