@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskcrm.operators.ordering import position, running_total, with_previous
+
 
-def gap_sessions(df: DataFrame, key: str, ts: str, max_gap_seconds: int) -> DataFrame:
-    """Adds ``session_start``: the first timestamp of the event's session.
+def gap_sessions(df: DataFrame, key: str, ts: str, max_gap_seconds: int,
+                 tie: Sequence[str] = ()) -> DataFrame:
+    """Adds ``session``: the number of the event's session within its key, from 1.
 
-    Events of one key, ordered by ``ts``, stay in a session while the gap to the
-    previous event is at most ``max_gap_seconds``; a longer gap starts a new one.
+    Events of one key, ordered by ``ts`` (then ``tie``), stay in a session while
+    the gap to the previous event is at most ``max_gap_seconds``; a longer gap
+    starts a new one. Positions and session numbers are running totals that
+    split a busy key over many tasks.
     """
-    order = Window.partitionBy(key).orderBy(ts)
-    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.lag(ts).over(order))
-    starts = df.withColumn("_new", F.when(gap.isNull() | (gap > max_gap_seconds * 1_000_000), 1)
-                           .otherwise(0))
-    numbered = starts.withColumn("_session", F.sum("_new").over(
-        order.rowsBetween(Window.unboundedPreceding, 0)))
-    first = Window.partitionBy(key, "_session")
-    return numbered.withColumn("session_start", F.min(ts).over(first)).drop("_new", "_session")
+    order = [ts, *tie]
+    seq = position(df, key, order, "_seq")
+    prev = with_previous(seq, key, "_seq", [ts], prefix="_prev_")
+    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"_prev_{ts}"))
+    flagged = prev.withColumn("_new", F.when(F.col(f"_prev_{ts}").isNull()
+                                             | (gap > max_gap_seconds * 1_000_000), 1).otherwise(0))
+    numbered = running_total(flagged, key, order, "_new", "session")
+    return numbered.drop("_seq", f"_prev_{ts}", "_new")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from deskcrm.functions.lookups import OPEN_STATUSES, month_start, share_pct
 from deskcrm.plans.desk import CUSTOM_FIELDS, STATUS_FIELD, ticket_data
+from deskcrm.operators.ordering import position, with_next
 from deskcrm.operators.sessions import gap_sessions
 from deskcrm.operators.versions import latest_versions
 
@@ -214,28 +215,33 @@ def ticket_field_change_counts(change_event_df: DataFrame, audit_df: DataFrame)
 
 
 def ticket_status_history(change_event_df: DataFrame, audit_df: DataFrame) -> DataFrame:
-    """Each ticket's status changes in order of time (then event id), numbered from 1."""
+    """Each ticket's status changes in order of time (then event id), numbered from 1.
+
+    Positions are running counts over range-partitioned rows, so a ticket with
+    a large share of all changes is still numbered by many tasks.
+    """
     changes = _events_with_audits(
         change_event_df.filter(F.col("field_name") == F.lit(STATUS_FIELD)), audit_df)
     rows = changes.select(
         "ticket_id", "audit_id", "event_id", F.col("created_at").alias("changed_at"), "author_id",
-        F.col("previous_value").alias("from_status"), F.col("value").alias("to_status")).distinct()
-    one = Window.partitionBy("ticket_id", "audit_id", "event_id").orderBy(
-        "changed_at", "author_id", "from_status", "to_status")
-    rows = rows.withColumn("_k", F.row_number().over(one)).filter(F.col("_k") == 1).drop("_k")
-    order = Window.partitionBy("ticket_id").orderBy("changed_at", "event_id", "audit_id")
-    return rows.select("ticket_id", F.row_number().over(order).alias("seq"), "audit_id", "event_id",
-                       "changed_at", "author_id", "from_status", "to_status")
+        F.col("previous_value").alias("from_status"), F.col("value").alias("to_status"))
+    # One row per (ticket, audit, event): the smallest, should an audit's copies disagree.
+    one = rows.groupBy("ticket_id", "audit_id", "event_id").agg(
+        F.min(F.struct("changed_at", "author_id", "from_status", "to_status")).alias("_r"))
+    flat = one.select("ticket_id", "audit_id", "event_id", "_r.*")
+    numbered = position(flat, "ticket_id", ["changed_at", "event_id", "audit_id"], "seq")
+    return numbered.select("ticket_id", "seq", "audit_id", "event_id", "changed_at", "author_id",
+                           "from_status", "to_status")
 
 
 def ticket_time_in_status(history: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Hours per ticket and status, each change lasting until the next one or ``as_of``."""
     end = F.lit(as_of).cast("timestamp")
     h = history.filter(F.col("changed_at") < end)
-    nxt = F.lead("changed_at").over(Window.partitionBy("ticket_id").orderBy("seq"))
-    spans = h.select("ticket_id", F.col("to_status").alias("status"),
-                     ((F.unix_micros(F.coalesce(nxt, end)) - F.unix_micros("changed_at"))
-                      / MICROS_PER_HOUR).alias("h"))
+    spans = with_next(h, "ticket_id", "seq", ["changed_at"]).select(
+        "ticket_id", F.col("to_status").alias("status"),
+        ((F.unix_micros(F.coalesce("next_changed_at", end)) - F.unix_micros("changed_at"))
+         / MICROS_PER_HOUR).alias("h"))
     return spans.groupBy("ticket_id", "status").agg(
         F.sum("h").alias("hours"), F.count(F.lit(1)).alias("entries"))
 
@@ -247,10 +253,11 @@ def daily_open_backlog(history: DataFrame) -> DataFrame:
     the ticket's next change; a running sum over the (small) calendar gives the
     backlog. Nothing is expanded per ticket-day.
     """
-    w = Window.partitionBy("ticket_id").orderBy("seq")
-    h = history.select("ticket_id", "seq", F.to_date("changed_at").alias("d"),
-                       F.to_date(F.lead("changed_at").over(w)).alias("next_d"),
-                       F.col("to_status").isin(*OPEN_STATUSES).alias("is_open"))
+    base = history.select("ticket_id", "seq", "changed_at", "to_status")
+    h = with_next(base, "ticket_id", "seq", ["changed_at"]).select(
+        "ticket_id", "seq", F.to_date("changed_at").alias("d"),
+        F.to_date("next_changed_at").alias("next_d"),
+        F.col("to_status").isin(*OPEN_STATUSES).alias("is_open"))
     opens = h.filter(F.col("is_open") & (F.col("next_d").isNull() | (F.col("next_d") > F.col("d"))))
     deltas = (opens.select(F.col("d").alias("date"), F.lit(1).alias("delta"))
               .unionByName(opens.filter(F.col("next_d").isNotNull())
@@ -345,8 +352,10 @@ def csat_by_component_group(csat: DataFrame, ticket_df: DataFrame) -> DataFrame:
 
 
 def author_work_sessions(audit_df: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    audits = audit_df.filter(F.col("author_id") != F.lit(SYSTEM_AUTHOR))
-    return gap_sessions(audits, "author_id", "created_at", gap_minutes * 60).groupBy(
-        "author_id", "session_start").agg(
-        F.max("created_at").alias("session_end"), F.count(F.lit(1)).alias("audits"),
-        F.count_distinct("ticket_id").alias("tickets"))
+    """Sessions of each human author: audits no more than ``gap_minutes`` apart."""
+    audits = audit_df.filter(F.col("author_id") != F.lit(SYSTEM_AUTHOR)).select(
+        "id", "ticket_id", "created_at", "author_id").distinct()
+    sessions = gap_sessions(audits, "author_id", "created_at", gap_minutes * 60, tie=["id", "ticket_id"])
+    return sessions.groupBy("author_id", "session").agg(
+        F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
+        F.count(F.lit(1)).alias("audits"), F.count_distinct("ticket_id").alias("tickets")).drop("session")
