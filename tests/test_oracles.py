@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import pytest
-from support import RAW_TABLES, as_multiset, duckdb_rows
+from support import RAW_TABLES, as_multiset, data_dir, duckdb_rows
 
 from deskcrm import products
 from deskcrm.plans.oracle import ORACLE_SQL
 
 
+# sf0.01 is a regular sample; odd holds NULLs, repeated rows and repeated keys.
+SCALES = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_product_matches_reference_sql(spark, sf001, name):
-    df = getattr(products, name)(spark, sf001)
-    cols, expected = duckdb_rows(sf001, ORACLE_SQL[name], RAW_TABLES)
+def test_product_matches_reference_sql(spark, name, scale):
+    src = data_dir(scale)
+    df = getattr(products, name)(spark, src)
+    cols, expected = duckdb_rows(src, ORACLE_SQL[name], RAW_TABLES)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = as_multiset(df.collect())
     want = as_multiset(expected)
