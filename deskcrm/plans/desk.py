@@ -108,8 +108,9 @@ def bundle_usage(ticket_data_df: DataFrame) -> DataFrame:
 
 
 def _events_with_ticket(change_event_df: DataFrame, audit_df: DataFrame) -> DataFrame:
-    return change_event_df.join(
-        audit_df.select(F.col("id").alias("audit_id"), "ticket_id"), "audit_id")
+    """Events with their audit's ticket; the audit side is reduced to distinct (id, ticket_id)."""
+    tickets = audit_df.select(F.col("id").alias("audit_id"), "ticket_id").distinct()
+    return change_event_df.join(tickets, "audit_id")
 
 
 def ticket_time_spent(change_event_df: DataFrame, audit_df: DataFrame) -> DataFrame:
@@ -132,7 +133,10 @@ def ticket_initial_priority(change_event_df: DataFrame, audit_df: DataFrame) ->
         & F.col("previous_value").isNotNull() & (F.col("previous_value") != F.lit("")))
     first = (_events_with_ticket(changes, audit_df)
              .groupBy("ticket_id").agg(F.min("event_id").alias("event_id")))
-    return (first.join(change_event_df.select("event_id", "previous_value"), "event_id")
+    # Only (event_id, previous_value) pairs are needed, so the events side is
+    # deduplicated on those two columns alone; comment bodies are never shuffled.
+    previous = change_event_df.select("event_id", "previous_value").distinct()
+    return (first.join(previous, "event_id")
             .select("ticket_id", F.col("previous_value").alias("initial_priority"))
             .distinct())
 
