@@ -34,3 +34,26 @@ def test_schema_mismatch_fails_and_bad_rows_are_quarantined(spark):
     good.drop("role").write.parquet(f"{folder}/missing/users.parquet")
     with pytest.raises(SchemaMismatch):
         validate_extracts(spark, f"{folder}/missing", store, tables=("users",))
+
+
+def test_generic_crm_object_snapshots(spark):
+    from deskcrm.jobs.crm import object_destination, object_table, snapshot_objects
+
+    assert object_table("opportunity line item") == "OpportunityLineItem"
+    assert object_destination("opportunity line item") == "opportunity_line_item"
+    folder = scratch_dir(spark, "crm-objects")
+    # Made-up campaign members: id A's newest row is deleted, B's flag is NULL.
+    members = spark.createDataFrame(
+        [("A", False, "2026-01-01 00:00:00", "x"), ("A", True, "2026-02-01 00:00:00", "y"),
+         ("B", None, "2026-01-01 00:00:00", "z"), ("C", False, "2026-01-01 00:00:00", "w")],
+        "id string, isdeleted boolean, t string, status string").select(
+        "id", "isdeleted", F.to_timestamp("t").alias("_sdc_batched_at"), "status")
+    members.write.parquet(f"{folder}/src/CampaignMember.parquet")
+    periods = members.drop("isdeleted")
+    periods.write.parquet(f"{folder}/src/Period.parquet")
+    store = TableStore(spark, f"{folder}/out")
+    report = {r["table"]: r["rows"] for r in
+              snapshot_objects(spark, f"{folder}/src", store, ["campaign member", "period"]).collect()}
+    assert report == {"campaign_member": 2, "period": 3}
+    kept = {r["id"]: r["status"] for r in store.read("campaign_member").collect()}
+    assert kept == {"A": "x", "C": "w"}
