@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import (IDF, HashingTF, Imputer, IndexToString, OneHotEncoder,
                                 RegexTokenizer, StringIndexer, VectorAssembler)
@@ -67,10 +67,19 @@ def bad_csat_model(csat: DataFrame, ticket_df: DataFrame, metric: DataFrame) ->
               VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + [f"{c}_f" for c in NUMERIC],
                               outputCol="features"),
               LogisticRegression(labelCol="label", regParam=0.01, maxIter=50)]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
-    return scored.select("id", "label", vector_to_array("probability")[1].alias("p_bad"),
-                         F.col("prediction"))
+    fitted = Pipeline(stages=stages).fit(train)
+    # Score with the fitted weights as plain column expressions rather than the
+    # model's own transform: the model keeps a training summary that refers to
+    # the session, which cannot be shipped to the executors.
+    regression = fitted.stages[-1]
+    weights = F.array(*[F.lit(float(w)) for w in regression.coefficients.toArray()])
+    margin = F.aggregate(F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w),
+                         F.lit(float(regression.intercept)), lambda acc, v: acc + v)
+    p_bad = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    scored = PipelineModel(fitted.stages[:-1]).transform(test)
+    return scored.select("id", "label", p_bad.alias("p_bad"),
+                         F.when(p_bad > F.lit(regression.getThreshold()), 1.0).otherwise(0.0)
+                         .alias("prediction"))
 
 
 def component_examples(latest: DataFrame, component: DataFrame) -> DataFrame:
