@@ -16,13 +16,14 @@ from __future__ import annotations
 import base64
 import heapq
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache, lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from deskcrm.llm.tables import code_points, map_texts
 
@@ -236,13 +237,11 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     source = encoded.select(*[F.col(f"`{c}`") for c in rest])
     at = rest.index("token_ids")
 
-    def run(batches):
-        import pyarrow as pa
-
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pieces_of(table.value).tokens
         for batch in batches:
             texts = [None if p is None else b"".join(map(tokens.__getitem__, np.frombuffer(p, "<u4").tolist()))
-                     for p in map(pa.Scalar.as_py, batch.column(at))]
+                     for p in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*rest, "decoded"])
 
-    return source.mapInArrow(run, source.schema.add("decoded", BinaryType()))
+    return source.mapInArrow(run, StructType([*source.schema, StructField("decoded", BinaryType())]))

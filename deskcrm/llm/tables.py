@@ -40,7 +40,7 @@ def map_texts(docs: DataFrame, score: Callable[[list[str]], list], fields: Seque
     """
     made = {f.name.lower() for f in fields}
     kept = [c for c in docs.columns if c in set(keep) and c.lower() not in made]
-    columns = [F.col(f"`{c}`") for c in kept]
+    columns = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)]  # any name will do
     if text not in kept:
         columns.append(F.col(f"`{text}`").alias("_text"))
     at = kept.index(text) if text in kept else len(kept)
