@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskcrm.llm import bpe, mixing, quality_model, secrets, simhash, toxicity
+from deskcrm.llm import bpe, credentials, mixing, quality_model, simhash, toxicity
 from deskcrm.llm.samples import fold_of
 from deskcrm.llm.tables import read_table
 
@@ -39,11 +39,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: number of secrets of each strong kind, a hash of where they are, and all findings."""
-    found = secrets.find_secrets(read_table(spark, folder, "documents"))
-    strong = F.filter("findings", lambda f: f["rank"] < len(secrets.STRONG))
-    counts = [secrets.count_of("findings", p.kind).alias(f"n_{p.kind}") for p in secrets.STRONG]
-    return found.select("doc_id", *counts, F.sha2(secrets.spans(strong), 256).alias("base_sha256"),
-                        secrets.spans(F.col("findings")).alias("spans"))
+    found = credentials.find_secrets(read_table(spark, folder, "documents"))
+    strong = F.filter("findings", lambda f: f["rank"] < len(credentials.STRONG))
+    counts = [credentials.count_of("findings", p.kind).alias(f"n_{p.kind}") for p in credentials.STRONG]
+    return found.select("doc_id", *counts, F.sha2(credentials.spans(strong), 256).alias("base_sha256"),
+                        credentials.spans(F.col("findings")).alias("spans"))
 
 
 def _judged(scored: DataFrame, folds: int, held_out: int, threshold: float) -> DataFrame:
