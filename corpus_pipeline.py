@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskcrm.llm import bpe, mixing, secrets, simhash, toxicity
+from deskcrm.llm import bpe, credentials, mixing, simhash, toxicity
 from deskcrm.llm.queries import merge_ranks
 from deskcrm.llm.tables import read_table
 from deskcrm.session import checkpoint_dir
@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with their secrets masked."""
-    return secrets.redact(docs)
+    return credentials.redact(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
