@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskcrm.llm import bpe, credentials, mixing, quality_model, simhash, toxicity
+from deskcrm.llm import bpe, credentials, licences, mixing, pages, quality_model, quality_rules, simhash, toxicity, vectors
 from deskcrm.llm.samples import fold_of
 from deskcrm.llm.tables import read_table
 
@@ -66,6 +66,28 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return _judged(toxicity.score(docs, model), 3, 1, toxicity.THRESHOLD)
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: how many others of its label are nearly the same, and the smallest id among them."""
+    return vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def stated_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the licences it states, and the sentences that say so."""
+    return licences.find_licences(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page: the text of its article."""
+    texts = pages.main_text(read_table(spark, folder, "pages"), pages.PageModel())
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: statistics of its words and lines, and whether it passes the quality rules."""
+    judged = quality_rules.judge(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its fingerprint and the smallest id among its near duplicates."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
