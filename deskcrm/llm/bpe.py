@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from deskcrm.llm.tables import code_points, map_texts
+from deskcrm.llm.tables import code_points, map_texts, slices
 
 # Pieces a worker remembers; it starts anew beyond that, so memory stays bounded.
-CACHED_PIECES = 250_000
+CACHED_PIECES = 100_000
 
 FRESH, AFTER_SPACE, LETTERS, NUMBERS, SYMBOLS, BLANKS, ONE_LEFT, TWO_LEFT = range(8)
 RESET, LETTER, NUMBER, SYMBOL, SHORT_FORM, LONG_FORM, LEADING_SPACE, LAST_BLANK, BLANK = range(9)
@@ -239,7 +239,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pieces_of(table.value).tokens
-        for batch in batches:
+        for batch in slices(batches):
             texts = [None if p is None else b"".join(map(tokens.__getitem__, np.frombuffer(p, "<u4").tolist()))
                      for p in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*rest, "decoded"])

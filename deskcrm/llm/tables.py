@@ -15,6 +15,7 @@ from deskcrm.session import checkpoint_dir
 
 # Characters worked on at once: small enough for the processor's cache.
 BLOCK_CHARS = 300_000
+SLICE_ROWS = 250
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,7 +50,7 @@ def map_texts(docs: DataFrame, score: Callable[[list[str]], list], fields: Seque
     names = out.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             made_columns = [[] for _ in fields]
             for block in blocks([x or "" for x in batch.column(at).to_pylist()]):
                 for column, values in zip(made_columns, score(block), strict=True):
@@ -65,6 +66,13 @@ ARROW = {"long": pa.int64(), "integer": pa.int32(), "double": pa.float64(), "str
          "binary": pa.binary(), "boolean": pa.bool_()}
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, so that only a few texts and results are in memory twice."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def blocks(texts: list[str], limit: int = BLOCK_CHARS) -> Iterator[list[str]]:
     """The texts in their order, in runs of about ``limit`` characters."""
     start = size = 0
