@@ -109,17 +109,19 @@ def redact(docs: DataFrame) -> DataFrame:
 
     All rows and columns stay; ``n_chars``, where there is one, counts the new text.
     """
-    hashed = docs.withColumns({"_hash": F.xxhash64("text"), "_size": F.length("text")})
-    found = find_secrets(hashed, ["_hash", "_size"]).filter(F.size("findings") > 0).dropDuplicates(["_hash", "_size"])
+    key = ["hash", "size"]
+    rows = docs.select("text", F.xxhash64("text").alias("hash"), F.length("text").alias("size"), F.struct("*").alias("row"))
+    found = find_secrets(rows, key).filter(F.size("findings") > 0).dropDuplicates(key)
     clear = F.aggregate("findings", F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<a:bigint,b:bigint>>").alias("parts")),
                         lambda s, f: F.struct(F.greatest(s["at"], f["end"]).alias("at"),
                                               F.when((f["start"] >= s["at"]), F.concat(s["parts"], F.array(F.struct(s["at"].alias("a"), f["start"].alias("b")))))
                                               .otherwise(s["parts"]).alias("parts")))
-    found = settle(found.select("_hash", "_size", clear.alias("_clear")), "findings")
-    pieces = F.transform(F.col("_clear.parts"), lambda p: F.substring("text", p["a"].cast("int") + 1, (p["b"] - p["a"]).cast("int")))
-    tail = F.substring("text", F.col("_clear.at").cast("int") + 1, F.col("_size"))
-    masked = F.when(F.col("_clear").isNull(), F.col("text")).otherwise(F.array_join(F.concat(pieces, F.array(tail)), MASK))
-    joined = hashed.join(found, ["_hash", "_size"], "left").withColumn("text", masked)
+    found = settle(found.select(*key, clear.alias("clear")), "findings")
+    pieces = F.transform(F.col("clear.parts"), lambda p: F.substring("text", p["a"].cast("int") + 1, (p["b"] - p["a"]).cast("int")))
+    tail = F.substring("text", F.col("clear.at").cast("int") + 1, F.col("size"))
+    masked = F.array_join(F.concat(pieces, F.array(tail)), MASK)
+    row = F.col("row").withField("text", masked)
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_clear").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns])
+        row = row.withField("n_chars", F.length(masked).cast(docs.schema["n_chars"].dataType))
+    joined = rows.join(found, key, "left")
+    return joined.select(F.when(F.col("clear").isNull(), F.col("row")).otherwise(row).alias("row")).select("row.*")

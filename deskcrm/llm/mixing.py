@@ -126,5 +126,6 @@ def mix_report(docs: DataFrame, weight: Callable[[Column], Column] = alternating
 def mixed(docs: DataFrame, weight: Callable[[Column], Column] = alternating, share: float = 1.5) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as the mix takes it, with the same columns."""
     planned = plan(settle(drawn(docs, []), "sizes"), weight, share)
-    taken = with_plan(drawn(docs, docs.columns), planned).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies())))
-    return taken.select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    taken = with_plan(drawn(rows, ["row"]), planned)
+    return taken.select("row", F.explode(F.array_repeat(F.lit(1), copies()))).select("row.*")

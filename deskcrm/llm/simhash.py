@@ -89,14 +89,14 @@ def _with_company(values: DataFrame) -> DataFrame:
 
 
 def components(printed: DataFrame, first: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """For each distinct ``fingerprint``: ``first``, the columns of the smallest row of its component."""
-    row = F.struct(*first)
+    """For each distinct ``fingerprint``: ``first``, the columns of the smallest row of its component, null ids last."""
+    row = F.struct(F.col(first[0]).isNull().alias("unnamed"), *first)
     values = settle(printed.groupBy("fingerprint").agg(F.min(row).alias("low")), "fingerprints")
     roots = connected_components(near_links(values)).withColumnRenamed("node", "fingerprint")
     rooted = settle(values.join(roots, "fingerprint", "left")
                     .select("fingerprint", F.coalesce("root", "fingerprint").alias("root"), "low"), "roots")
     lowest = rooted.groupBy("root").agg(F.min("low").alias("low"))
-    return rooted.drop("low").join(lowest, "root").select("fingerprint", "low.*")
+    return rooted.drop("low").join(lowest, "root").select("fingerprint", "low.*").drop("unnamed")
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 3) -> DataFrame:
@@ -112,9 +112,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 3) -> DataFrame:
 
 def without_copies(docs: DataFrame, words_each: int = 3) -> DataFrame:
     """``docs`` with one row of each component: that of the smallest doc_id, then of the smallest text hash."""
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    row = ["doc_id", "_text_hash"]
-    printed = settle(fingerprints(hashed, row, words_each), "simhash")
-    kept = components(printed, row).select(row).distinct()
-    same = (F.col("k.doc_id").eqNullSafe(F.col("d.doc_id"))) & (F.col("k._text_hash") == F.col("d._text_hash"))
-    return hashed.alias("d").join(kept.alias("k"), same, "left_semi").dropDuplicates(row).drop("_text_hash")
+    key = ["doc_id", "text_hash"]
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    kept = components(settle(fingerprints(rows, key, words_each), "simhash"), key).select(key).distinct()
+    same = F.col("k.doc_id").eqNullSafe(F.col("d.doc_id")) & (F.col("k.text_hash") == F.col("d.text_hash"))
+    return rows.drop("text").alias("d").join(kept.alias("k"), same, "left_semi").dropDuplicates(key).select("row.*")
