@@ -24,7 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of words
 # Rows that the rules' costs are measured on, at most.
-SAMPLE_ROWS = 1_000
+SAMPLE_ROWS = 300
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,8 @@ def base_failed() -> Column:
 
 def in_order(measured: DataFrame, rules: Sequence[Rule] = RULES) -> list[Rule]:
     """The rules by rejections per second on a sample of measured texts, most first."""
-    sample = settle(measured.limit(SAMPLE_ROWS), "rule-sample")
+    few = measured.take(SAMPLE_ROWS)  # reads as many partitions as it needs
+    sample = settle(measured.sparkSession.createDataFrame(few, measured.schema), "rule-sample")
     worth = {}
     for rule in rules:
         began = time.perf_counter()
