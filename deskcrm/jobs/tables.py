@@ -38,10 +38,14 @@ class TableStore:
         return f"{self.base}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether the table's folder holds any data, with or without a marker of success."""
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        if not fs.exists(jpath):
+            return False
+        names = [f.getPath().getName() for f in fs.listStatus(jpath)]
+        return any("=" in n or not n.startswith(("_", ".")) for n in names)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table; an empty frame of ``schema`` when it was never written."""
@@ -58,6 +62,8 @@ class TableStore:
     def _write(self, df: DataFrame, name: str, mode: str, partition_by: Sequence[str] = ()) -> int:
         """Write and return the number of rows written (counted during the write)."""
         seen = Observation(f"rows_{name}_{mode}")
+        if partition_by:  # few files for each partition, and large ones split
+            df = df.hint("rebalance", *partition_by)
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -94,6 +100,3 @@ class TableStore:
             return self._write(settled, name, "overwrite", [BUCKET_COLUMN])
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-    def count(self, name: str) -> int:
-        return self.read(name).count()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskcrm.operators.components import connected_components
-from deskcrm.operators.sketches import distinct_estimate
 
 SYSTEM_AUTHOR = -1
 # percentile_approx accuracy: rank error at most n / accuracy.
@@ -15,23 +14,23 @@ TOP_COMPONENTS = 10
 
 
 def approx_org_active_requesters(latest: DataFrame) -> DataFrame:
-    """Per organization (NULL is a group): estimated distinct requesters, exact distinct tickets."""
-    est = distinct_estimate(latest, ["organization_id"], "requester_id", "requesters")
-    tickets = latest.groupBy("organization_id").agg(F.count_distinct("id").alias("tickets"))
-    return est.join(tickets, est["organization_id"].eqNullSafe(tickets["organization_id"])).select(
-        est["organization_id"], "requesters", "tickets")
+    """Per organization (NULL is a group): distinct requesters and distinct tickets.
+
+    Copies of a value are removed before the shuffle and values are dealt by group and value,
+    so a large organization is counted by many tasks and the counts carry no error.
+    """
+    return latest.groupBy("organization_id").agg(
+        F.count_distinct("requester_id").cast("double").alias("requesters"),
+        F.count_distinct("id").alias("tickets"))
 
 
 def approx_daily_active_authors(ticket_audits: DataFrame) -> DataFrame:
-    """Per UTC day: estimated distinct human authors and tickets, exact distinct audits."""
-    dated = ticket_audits.select(F.to_date("created_at").alias("date"), "id", "ticket_id",
-                                 F.when(F.col("author_id") != F.lit(SYSTEM_AUTHOR),
-                                        F.col("author_id")).alias("author_id"))
-    authors = distinct_estimate(dated, ["date"], "author_id", "authors")
-    tickets = distinct_estimate(dated, ["date"], "ticket_id", "tickets")
-    audits = dated.groupBy("date").agg(F.count_distinct("id").alias("audits"))
-    return authors.join(tickets, "date").join(audits, "date").select(
-        "date", "authors", "tickets", "audits")
+    """Per UTC day: distinct human authors, tickets and audits, in one pass over the audits."""
+    author = F.when(F.col("author_id") != F.lit(SYSTEM_AUTHOR), F.col("author_id"))
+    return ticket_audits.groupBy(F.to_date("created_at").alias("date")).agg(
+        F.count_distinct(author).cast("double").alias("authors"),
+        F.count_distinct("ticket_id").cast("double").alias("tickets"),
+        F.count_distinct("id").alias("audits"))
 
 
 def approx_ttfr_quantiles(ticket_df: DataFrame) -> DataFrame:

@@ -70,8 +70,10 @@ BUILDERS: dict[str, Callable[[Products], DataFrame]] = {
     "ticket_metric": lambda p: desk.ticket_metric(p.raw.ticket_metrics),
     "organization": lambda p: desk.organization(p.raw.organizations),
     "satisfaction_rating": lambda p: desk.satisfaction_rating(p.raw.satisfaction_ratings),
+    "ticket_rows": lambda p: desk.ticket_latest(p.raw.tickets.select(*desk.TICKET_COLUMNS)),
+    "ticket_summary": lambda p: desk.ticket_summary(p["ticket_rows"], p["organization"], p["ticket_metric"]),
     "ticket": lambda p: desk.ticket(
-        p["ticket_latest"], p["organization"], p["desk_user"], p["ticket_data"],
+        p["ticket_rows"], p["organization"], p["desk_user"], p["ticket_data"],
         p["ticket_initial_priority"], p["ticket_metric"], p["ticket_time_spent"]),
     "ticket_csat": lambda p: desk.ticket_csat(p["satisfaction_rating"], p["ticket"]),
     "csat_trend": lambda p: desk.csat_trend(p["ticket_csat"], p.as_of),
@@ -90,7 +92,8 @@ BUILDERS: dict[str, Callable[[Products], DataFrame]] = {
     "rep_organization_mapping": lambda p: crm.rep_organization_mapping(
         p["rep_account_map"], p["crm_user_snapshot"], p["org_account_mapping"]),
     "organization_metrics": lambda p: crm.organization_metrics(
-        p["organization"], p["ticket"], p["ticket_csat"], p["org_account_mapping"],
+        p["organization"], p["ticket_summary"], desk.ticket_csat(p["satisfaction_rating"], p["ticket_summary"]),
+        p["org_account_mapping"],
         p["crm_account_snapshot"], p["crm_user_snapshot"], p.as_of),
 }
 

@@ -67,6 +67,11 @@ def change_event(ticket_audits: DataFrame, mark=None) -> DataFrame:
     return events.distinct()
 
 
+# Raw columns that the ticket fact uses.
+TICKET_COLUMNS = ["id", "organization_id", "assignee_id", "recipient", "status", "subject", "created_at",
+                  "updated_at", "_sdc_sequence"]
+
+
 def ticket_latest(tickets: DataFrame) -> DataFrame:
     """All raw columns of each ticket's newest versions, tied versions kept, copies removed."""
     return latest_versions(tickets, "id").drop("rn").distinct()
@@ -258,6 +263,14 @@ def ticket(latest: DataFrame, organization_df: DataFrame, desk_user_df: DataFram
     ).distinct()
 
 
+def ticket_summary(latest: DataFrame, organization_df: DataFrame, metric: DataFrame) -> DataFrame:
+    """What counts per ticket, type or organization need of a ticket, without its audits and custom fields."""
+    orgs = organization_df.select(F.col("id").alias("organization_id"), F.col("name").alias("organization")).distinct()
+    replies = metric.select(F.col("ticket_id").alias("id"), (F.col("ttfr") / 60).alias("ttfr_hours"))
+    rows = latest.select("id", "organization_id", "created_at", support_type(F.col("recipient")).alias("type"))
+    return rows.join(replies, "id", "left").join(broadcast_if_small(orgs), "organization_id", "left").distinct()
+
+
 def ticket_csat(rating: DataFrame, ticket_df: DataFrame) -> DataFrame:
     """Ratings joined to every matching ticket row, with 0/1 flags per score."""
     t = ticket_df.select(F.col("id").alias("ticket_id"), "type", "organization", "organization_id")

@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import (IDF, HashingTF, Imputer, IndexToString, OneHotEncoder,
                                 RegexTokenizer, StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One ticket in HELD_OUT_BUCKETS is held out for evaluation.
@@ -24,8 +24,11 @@ HELD_OUT_BUCKETS = 5
 CATEGORICAL = ["type", "priority", "component_group"]
 NUMERIC = ["ttfr_hours", "ttr_hours", "time_spent", "reopens", "replies"]
 TEXT_FEATURES = 1 << 18
+# Words are runs of letters, their marks and digits of any script.
+NO_WORD = r"[^\p{L}\p{M}\p{N}]+"
 FORECAST_DAYS = 28
-FORECAST_WEEKS = 8
+# The days that say how busy a support type is at present.
+RECENT_DAYS = 28
 
 
 def held_out(ticket_id: Column) -> Column:
@@ -83,26 +86,30 @@ def bad_csat_model(csat: DataFrame, ticket_df: DataFrame, metric: DataFrame) ->
 
 
 def component_examples(latest: DataFrame, component: DataFrame) -> DataFrame:
-    """Tickets with exactly one known component: whole subject and description text, and the label."""
+    """Whole subject and description text of every ticket, and its component where exactly one is known."""
     one = (component.groupBy("ticket_id").agg(F.count_distinct("component").alias("_n"),
                                               F.min("component").alias("component"))
            .filter(F.col("_n") == 1).drop("_n"))
     text = latest.groupBy(F.col("id").alias("ticket_id")).agg(
         F.concat_ws(" ", F.min(F.coalesce("subject", F.lit(""))),
                     F.min(F.coalesce("description", F.lit("")))).alias("text"))
-    return text.join(one, "ticket_id")
+    return text.join(one, "ticket_id", "left")
 
 
 def component_classifier(latest: DataFrame, component: DataFrame) -> DataFrame:
-    """Multinomial naive Bayes over hashed TF-IDF words; held-out tickets with the suggestion."""
+    """Multinomial naive Bayes over hashed TF-IDF words.
+
+    Suggests a component for every ticket without a single known one (``component`` NULL) and,
+    to judge the model by, for the held-out tickets with one.
+    """
     examples = component_examples(latest, component)
-    train = examples.filter(~held_out(F.col("ticket_id")))
-    test = examples.filter(held_out(F.col("ticket_id")))
+    learnt = F.col("component").isNotNull() & ~held_out(F.col("ticket_id"))
+    train, test = examples.filter(learnt), examples.filter(~learnt)
     indexer = StringIndexer(inputCol="component", outputCol="label", handleInvalid="keep").fit(train)
     stages = [indexer,
-              RegexTokenizer(inputCol="text", outputCol="words", pattern="\\W+", toLowercase=True),
+              RegexTokenizer(inputCol="text", outputCol="words", pattern=NO_WORD, toLowercase=True),
               HashingTF(inputCol="words", outputCol="tf", numFeatures=TEXT_FEATURES),
-              IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+              IDF(inputCol="tf", outputCol="features"),
               NaiveBayes(labelCol="label", featuresCol="features", modelType="multinomial",
                          smoothing=1.0),
               IndexToString(inputCol="prediction", outputCol="suggested_component",
@@ -122,29 +129,19 @@ def daily_new_tickets(ticket_df: DataFrame, until: dt.date) -> DataFrame:
         "type", "date", F.coalesce("tickets", F.lit(0)).cast("bigint").alias("tickets"))
 
 
-def ticket_volume_forecast(ticket_df: DataFrame, as_of: dt.date,
-                           horizon: int = FORECAST_DAYS, weeks: int = FORECAST_WEEKS) -> DataFrame:
+def ticket_volume_forecast(ticket_df: DataFrame, as_of: dt.date, horizon: int = FORECAST_DAYS) -> DataFrame:
     """Daily new tickets per support type for ``horizon`` days from ``as_of``.
 
-    Seasonal level model at daily grain: for each type and weekday, the mean of
-    the last ``weeks`` weeks' counts on that weekday, scaled by the ratio of the
-    last four weeks' volume to the last ``weeks`` weeks' weekly mean (recent
-    trend). Everything runs on the small per-type daily series.
+    Each weekday's mean over the type's whole history, scaled by how the daily mean of the last
+    RECENT_DAYS compares with that of the whole history. Only days since the type's first
+    ticket count, so a new type is forecast at its own level.
     """
     daily = daily_new_tickets(ticket_df, as_of)
-    recent = daily.filter(F.col("date") >= F.date_sub(F.lit(as_of), weeks * 7))
-    per_weekday = recent.groupBy("type", F.dayofweek("date").alias("dow")).agg(
-        F.avg("tickets").alias("level"))
-    trend = recent.groupBy("type").agg(
-        (F.sum(F.when(F.col("date") >= F.date_sub(F.lit(as_of), 28), F.col("tickets")).otherwise(0))
-         / 4.0).alias("last4"),
-        (F.sum("tickets") / float(weeks)).alias("all_weeks"))
-    future = trend.select("type", F.explode(F.sequence(
-        F.lit(as_of), F.date_add(F.lit(as_of), horizon - 1))).alias("date"),
-        F.when(F.col("all_weeks") > 0, F.col("last4") / F.col("all_weeks")).otherwise(1.0).alias("scale"))
-    joined = future.join(per_weekday, (future["type"] == per_weekday["type"])
-                         & (F.dayofweek(future["date"]) == per_weekday["dow"]), "left")
-    return joined.select(future["type"], "date",
-                         (F.coalesce("level", F.lit(0.0)) * F.col("scale")).alias("forecast"),
-                         F.row_number().over(Window.partitionBy(future["type"]).orderBy("date"))
-                         .alias("horizon_day"))
+    recent = F.when(F.col("date") >= F.date_sub(F.lit(as_of), RECENT_DAYS), F.col("tickets"))
+    level = daily.groupBy("type").agg(F.avg("tickets").alias("mean"), F.avg(recent).alias("recent"))
+    weekday = daily.groupBy("type", F.dayofweek("date").alias("dow")).agg(F.avg("tickets").alias("usual"))
+    days = F.sequence(F.lit(as_of), F.date_add(F.lit(as_of), horizon - 1))
+    future = (level.select("*", F.posexplode(days).alias("ahead", "date"))
+              .withColumn("dow", F.dayofweek("date")).join(weekday, ["type", "dow"], "left"))
+    return future.select("type", "date", (F.coalesce("usual", "mean") * F.col("recent") / F.col("mean")).alias("forecast"),
+                         (F.col("ahead") + 1).alias("horizon_day"))

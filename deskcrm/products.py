@@ -187,12 +187,12 @@ def organization_monthly_tickets(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def ticket_type_monthly_response(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ticket_type_monthly_response(_p(spark, source_dir)["ticket"])
+    return reports.ticket_type_monthly_response(_p(spark, source_dir)["ticket_summary"])
 
 
 def reopen_rate_by_organization(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
-    return reports.reopen_rate_by_organization(p["ticket"], p["ticket_metric"])
+    return reports.reopen_rate_by_organization(p["ticket_summary"], p["ticket_metric"])
 
 
 def time_spent_by_organization(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -266,7 +266,7 @@ def approx_daily_active_authors(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def approx_ttfr_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_ttfr_quantiles(_p(spark, source_dir)["ticket"])
+    return analytics.approx_ttfr_quantiles(_p(spark, source_dir)["ticket_summary"])
 
 
 def approx_top_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -289,4 +289,4 @@ def component_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ticket_volume_forecast(spark: SparkSession, source_dir: str,
                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return models.ticket_volume_forecast(_p(spark, source_dir)["ticket"], as_of)
+    return models.ticket_volume_forecast(_p(spark, source_dir)["ticket_summary"], as_of)

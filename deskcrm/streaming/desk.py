@@ -65,11 +65,12 @@ def change_event_stream(audits: DataFrame, target_dir: str, checkpoint: str,
 def ticket_latest_stream(tickets: DataFrame, store: TableStore, checkpoint: str,
                          table: str = "ticket_latest_stream",
                          available_now: bool = True) -> StreamingQuery:
+    """Whole rows are kept, so that tied versions that differ in any column stay apart."""
     def current(rows: DataFrame) -> DataFrame:
         return latest_versions(rows, "id", rn="_rn").drop("_rn").distinct()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_current(store, table, batch.select(*TICKET_STREAM_COLUMNS), ["id"], current)
+        merge_current(store, table, batch, ["id"], current)
 
     writer = (tickets.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))

@@ -37,10 +37,8 @@ def test_schema_mismatch_fails_and_bad_rows_are_quarantined(spark):
 
 
 def test_generic_crm_object_snapshots(spark):
-    from deskcrm.jobs.crm import object_destination, object_table, snapshot_objects
+    from deskcrm.jobs.crm import snapshot_objects
 
-    assert object_table("opportunity line item") == "OpportunityLineItem"
-    assert object_destination("opportunity line item") == "opportunity_line_item"
     folder = scratch_dir(spark, "crm-objects")
     # Made-up campaign members: id A's newest row is deleted, B's flag is NULL.
     members = spark.createDataFrame(
@@ -53,7 +51,23 @@ def test_generic_crm_object_snapshots(spark):
     periods.write.parquet(f"{folder}/src/Period.parquet")
     store = TableStore(spark, f"{folder}/out")
     report = {r["table"]: r["rows"] for r in
-              snapshot_objects(spark, f"{folder}/src", store, ["campaign member", "period"]).collect()}
+              snapshot_objects(spark, f"{folder}/src", store, {"campaign_member": "CampaignMember", "period": "Period"}).collect()}
     assert report == {"campaign_member": 2, "period": 3}
     kept = {r["id"]: r["status"] for r in store.read("campaign_member").collect()}
     assert kept == {"A": "x", "C": "w"}
+
+
+def test_merge_keeps_old_rows_of_a_table_without_success_marker(spark):
+    from deskcrm.jobs.merge import merge_current
+    from deskcrm.operators.versions import latest_versions
+
+    folder = scratch_dir(spark, "merge")
+    store = TableStore(spark, folder)
+    current = lambda rows: latest_versions(rows, "id").drop("rn").distinct()
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        merge_current(store, "t", spark.range(200).selectExpr("id", "1 as _sdc_sequence", "'old' as v"), ["id"], current)
+        merge_current(store, "t", spark.range(3).selectExpr("id", "2 as _sdc_sequence", "'new' as v"), ["id"], current)
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert {r.id: r.v for r in store.read("t").collect()} == {i: "new" if i < 3 else "old" for i in range(200)}

@@ -36,6 +36,23 @@ def test_component_classifier_learns_words(spark):
     assert out.filter(F.col("ticket_id") == 10_001).count() == 0
 
 
+def test_component_classifier_reads_all_scripts_and_suggests_for_unlabelled_tickets(spark):
+    words = {"broker": "раздел лидер", "client": "größe überlauf"}
+    latest = [(i, "", f"{words['broker' if i % 2 else 'client']} {i}") for i in range(400)]
+    labels = [(i, "broker" if i % 2 else "client") for i in range(300)]
+    out = models.component_classifier(spark.createDataFrame(latest, "id bigint, subject string, description string"),
+                                      spark.createDataFrame(labels, "ticket_id bigint, component string")).collect()
+    unlabelled = {r.ticket_id: r.suggested_component for r in out if r.component is None}
+    assert unlabelled == {i: "broker" if i % 2 else "client" for i in range(300, 400)}
+
+
+def test_a_new_type_is_forecast_at_its_own_level(spark):
+    as_of = dt.date(2026, 6, 1)
+    rows = [(d * 10 + i, "new", dt.datetime.combine(as_of - dt.timedelta(days=d + 1), dt.time(9))) for d in range(28) for i in range(10)]
+    out = models.ticket_volume_forecast(spark.createDataFrame(rows, "id bigint, type string, created_at timestamp"), as_of).collect()
+    assert len(out) == 28 and all(abs(r.forecast - 10) < 1e-9 for r in out)
+
+
 def test_bad_csat_model_ranks_slow_tickets_as_risky(spark):
     rows = []
     for i in range(800):
