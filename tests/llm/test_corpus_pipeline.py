@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import corpus_pipeline
 from deskcrm.llm import simhash
-from deskcrm.llm.tables import read_table
+from deskcrm.llm.tables import read_table, settle
 
 
-def test_stages(spark, sf0001):
-    docs = read_table(spark, sf0001, "documents")
+def test_stages(spark, sf001):
+    docs = read_table(spark, sf001, "documents")
     columns, sizes = docs.columns, [docs.count()]
     for name, stage in corpus_pipeline.STAGES:
-        docs = stage(spark, docs, sf0001)
+        docs = settle(stage(spark, docs, sf001), "stage")
         assert name == "tokens" or docs.columns == columns
         sizes.append(docs.count())
         if name == "near duplicates":
