@@ -59,14 +59,15 @@ class TableStore:
     def read_bucketed(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def _write(self, df: DataFrame, name: str, mode: str, partition_by: Sequence[str] = ()) -> int:
+    def _write(self, df: DataFrame, name: str, mode: str, partition_by: Sequence[str] = (),
+               replace: str = "static") -> int:
         """Write and return the number of rows written (counted during the write)."""
         seen = Observation(f"rows_{name}_{mode}")
         if partition_by:  # few files for each partition, and large ones split
             df = df.hint("rebalance", *partition_by)
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", replace)
         writer.parquet(self.path(name))
         return int(seen.get["rows"])
 
@@ -93,10 +94,4 @@ class TableStore:
         to the shared checkpoint folder first, which also cuts the lineage.
         """
         checkpoint_dir(self.spark)
-        settled = df.checkpoint(eager=True)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            return self._write(settled, name, "overwrite", [BUCKET_COLUMN])
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        return self._write(df.checkpoint(eager=True), name, "overwrite", [BUCKET_COLUMN], "dynamic")

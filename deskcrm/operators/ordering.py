@@ -49,6 +49,25 @@ def position(df: DataFrame, key: str, order: Sequence[str | Column], out: str =
     return running_total(df, key, order, F.lit(1), out).withColumn(out, F.col(out).cast("int"))
 
 
+def highest_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """(``order``, ``out``) per distinct ``order``: the highest ``value`` of all rows that come strictly earlier.
+
+    Rows are reduced to one per ``order`` first, so a moment that many rows share counts once.
+    Range partitions split the rest evenly, however crowded an hour or day is. Rows without
+    ``order`` take no part.
+    """
+    checkpoint_dir(df.sparkSession)
+    ranged = (df.filter(F.col(order).isNotNull()).groupBy(order).agg(F.max(value).alias("_high"))
+              .repartitionByRange(order).withColumn(PART, F.spark_partition_id())).checkpoint()
+    local = Window.partitionBy(PART).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition.
+    earlier = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(PART).agg(F.max("_high").alias("_in_part"))
+               .select(PART, F.max("_in_part").over(earlier).alias("_before")))
+    return (ranged.withColumn("_local", F.max("_high").over(local)).join(offsets, PART)
+            .select(order, F.greatest("_local", "_before").alias(out)))
+
+
 def with_next(df: DataFrame, key: str, seq: str, columns: Sequence[str], prefix: str = "next_") -> DataFrame:
     """Adds the ``columns`` of the next row of the same key (by ``seq``), NULL for the last.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskcrm.functions.lookups import OPEN_STATUSES, month_start, share_pct
 from deskcrm.plans.desk import CUSTOM_FIELDS, STATUS_FIELD, ticket_data
-from deskcrm.operators.ordering import position, with_next
+from deskcrm.operators.ordering import highest_before, position, with_next
 from deskcrm.operators.sessions import gap_sessions
 from deskcrm.operators.versions import latest_versions
 
@@ -53,26 +53,12 @@ def audit_duplicate_report(ticket_audits: DataFrame) -> DataFrame:
 
 
 def late_audit_report(ticket_audits: DataFrame) -> DataFrame:
-    """Audits whose created_at lies below that of an audit that arrived strictly earlier.
-
-    The running maximum of created_at by arrival is computed in two levels so no
-    single task sees the whole history: per arrival hour (a small table, one row
-    per hour, scanned in order), and within each hour for the audits in it.
-    """
+    """Audits whose created_at lies below that of an audit that arrived strictly earlier."""
     audits = (ticket_audits.groupBy("id")
               .agg(F.min("ticket_id").alias("ticket_id"), F.min("created_at").alias("created_at"),
-                   F.min("_sdc_batched_at").alias("arrival"))
-              .withColumn("_hour", F.date_trunc("hour", "arrival")))
-    hourly = audits.groupBy("_hour").agg(F.max("created_at").alias("_hour_max"))
-    before_hour = hourly.select(
-        "_hour", F.max("_hour_max").over(
-            Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior_hours"))
-    in_hour = Window.partitionBy("_hour").orderBy(F.unix_micros("arrival")).rangeBetween(
-        Window.unboundedPreceding, -1)
-    flagged = (audits.withColumn("_prior_in_hour", F.max("created_at").over(in_hour))
-               .join(before_hour, "_hour"))
-    prior = F.greatest("_prior_in_hour", "_prior_hours")
-    return flagged.filter(prior > F.col("created_at")).select(
+                   F.min("_sdc_batched_at").alias("arrival")))
+    prior = highest_before(audits, "arrival", "created_at", "_prior")
+    return audits.join(prior, "arrival").filter(F.col("_prior") > F.col("created_at")).select(
         "id", "ticket_id", "created_at", "arrival",
         ((F.unix_micros("arrival") - F.unix_micros("created_at")) / MICROS_PER_HOUR).alias("lag_hours"))
 

@@ -148,3 +148,16 @@ def test_unmapped_organizations_are_live_and_unbridged(spark, scale):
     latest = products.ticket_latest(spark, src)
     for oid, n in got.items():
         assert n == latest.filter(F.col("organization_id") == oid).select("id").distinct().count()
+
+
+def test_late_audits_of_one_crowded_hour(spark):
+    from deskcrm.plans.reports import late_audit_report
+
+    # Made-up audits that all arrive within one hour, three at a time; seconds since its beginning.
+    created = [(i, i // 3, (i * 7919) % 1000 - 1000) for i in range(300)]
+    audits = spark.createDataFrame([(i, 1, c, a) for i, a, c in created], "id long, ticket_id long, c long, a long").selectExpr(
+        "id", "ticket_id", "timestamp_seconds(1767225600 + c) as created_at", "timestamp_seconds(1767225600 + a) as _sdc_batched_at")
+    report = late_audit_report(audits)
+    late = {i for i, a, c in created if any(b < a and d > c for _, b, d in created)}
+    assert sorted(r.id for r in report.collect()) == sorted(late)
+    assert 0 < len(late) < 300

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskcrm.jobs.loads import SchemaMismatch, validate_extracts
 from deskcrm.jobs.tables import TableStore
@@ -26,6 +27,7 @@ def test_schema_mismatch_fails_and_bad_rows_are_quarantined(spark):
     report = validate_extracts(spark, f"{folder}/src", store, tables=("users",)).collect()
     assert [(r["table"], r["rows"], r["bad"], r["good"]) for r in report] == [("users", 2, 1, 1)]
     assert store.read("quarantine").count() == 1
+    assert store.read("users").collect() == good.filter("id = 1").collect()
 
     good.withColumn("_sdc_sequence", F.col("_sdc_sequence").cast("string")).write.parquet(
         f"{folder}/wrong/users.parquet")
@@ -36,6 +38,20 @@ def test_schema_mismatch_fails_and_bad_rows_are_quarantined(spark):
         validate_extracts(spark, f"{folder}/missing", store, tables=("users",))
 
 
+@pytest.mark.parametrize("drifted", ["'1' as id, name", "id"])
+def test_one_drifted_file_among_good_ones_fails(spark, monkeypatch, drifted):
+    from deskcrm.jobs import loads
+
+    monkeypatch.setattr(loads, "schema_of", lambda _: StructType.fromDDL("id bigint, name string"))
+    folder = f"{scratch_dir(spark, 'drift')}/users.parquet"
+    users = spark.range(20).selectExpr("id", "'Ann' as name").repartition(3)
+    users.write.parquet(folder)
+    loads.check_schema(spark, folder, "users")
+    users.limit(1).selectExpr(*drifted.split(", ")).write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch):
+        loads.check_schema(spark, folder, "users")
+
+
 def test_generic_crm_object_snapshots(spark):
     from deskcrm.jobs.crm import snapshot_objects
 
