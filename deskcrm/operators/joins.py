@@ -12,9 +12,8 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 def planned_size(df: DataFrame) -> int:
     """Catalyst's size estimate of ``df`` in bytes, from file sizes and plan statistics.
 
-    It needs no job. For scans, filters and projections it is an upper bound
-    (the estimate never shrinks below what the columns read could hold), which
-    is what a safe broadcast decision needs.
+    It needs no job. It counts compressed files, so the rows may take several times as much
+    memory; BROADCAST_LIMIT_BYTES leaves room for that.
     """
     stats = df._jdf.queryExecution().optimizedPlan().stats()
     return int(str(stats.sizeInBytes()))
