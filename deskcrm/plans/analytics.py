@@ -70,5 +70,6 @@ def customer_clusters(mapping: DataFrame) -> DataFrame:
         F.lit("organization").alias("src_type"), F.col("org_id").cast("string").alias("src"),
         F.lit("account").alias("dst_type"), F.col("account_id").alias("dst")).distinct()
     labels = connected_components(edges)
-    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "cluster").select("node_type", "node", "cluster", "size")
+    component = ["cluster", "cluster_type"]
+    sizes = labels.groupBy(*component).agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, component).select("node_type", "node", "cluster", "size")

@@ -11,6 +11,7 @@ from support import data_dir
 
 from deskcrm import products
 from deskcrm.operators.components import connected_components
+from deskcrm.plans.analytics import customer_clusters
 from deskcrm.operators.sessions import gap_sessions
 
 SCALES = ["sf0.01", "odd"]
@@ -117,6 +118,14 @@ def test_customer_clusters_match_union_find(spark, scale):
     assert got == expected
 
 
+def test_clusters_of_the_same_name_keep_their_own_sizes(spark):
+    # Made-up ids: organization 5 and account 5 belong to different customers.
+    mapping = spark.createDataFrame([(5, "7"), (5, "8"), (6, "5")], "org_id long, account_id string")
+    got = {(r.node_type, r.node): (r.cluster, r["size"]) for r in customer_clusters(mapping).collect()}
+    assert got == {("organization", "5"): ("5", 3), ("account", "7"): ("5", 3), ("account", "8"): ("5", 3),
+                   ("organization", "6"): ("5", 2), ("account", "5"): ("5", 2)}
+
+
 def test_connected_components_on_a_chain_and_a_star(spark):
     edges = [("o", "1", "a", "X"), ("o", "2", "a", "X"), ("o", "2", "a", "Y"), ("o", "3", "a", "Y"),
              ("o", "9", "a", "Z")]
