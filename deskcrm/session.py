@@ -8,22 +8,26 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every product assumes: UTC dates, ANSI casts that fail on bad input,
-# case-insensitive column names, adaptive execution for skewed joins and
-# runtime broadcast of sides that turn out small.
-REQUIRED_CONF = {
+# Settings that decide results: UTC dates, ANSI casts that fail on bad input,
+# case-insensitive column names.
+RESULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.caseSensitive": "false",
+}
+# Besides those, adaptive execution for skewed joins and runtime broadcast of
+# sides that turn out small.
+REQUIRED_CONF = {
+    **RESULT_CONF,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings of REQUIRED_CONF to an existing session."""
-    for key, value in REQUIRED_CONF.items():
+def configure(spark: SparkSession, settings: dict[str, str] = REQUIRED_CONF) -> SparkSession:
+    """Apply ``settings`` to an existing session."""
+    for key, value in settings.items():
         spark.conf.set(key, value)
     return spark
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskcrm.session import RESULT_CONF, configure
 from deskcrm.sources.schemas import DDL, schema_of
 
 
@@ -23,10 +24,11 @@ class RawTables:
 
     ``RawTables(spark, "/data/extracts").tickets`` is a DataFrame over
     ``/data/extracts/tickets.parquet``; nothing is read until an action runs.
+    The session takes on the settings that decide results, such as UTC dates.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
+        self.spark = configure(spark, RESULT_CONF)
         self.base_dir = base_dir
 
     def __getattr__(self, table: str) -> DataFrame:

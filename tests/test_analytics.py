@@ -170,3 +170,12 @@ def test_late_audits_of_one_crowded_hour(spark):
     late = {i for i, a, c in created if any(b < a and d > c for _, b, d in created)}
     assert sorted(r.id for r in report.collect()) == sorted(late)
     assert 0 < len(late) < 300
+
+
+def test_results_do_not_depend_on_the_time_zone_of_the_session(spark, sf0001):
+    expected = sorted(products.organization_monthly_tickets(spark, sf0001).collect(), key=str)
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        assert sorted(products.organization_monthly_tickets(spark, sf0001).collect(), key=str) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
