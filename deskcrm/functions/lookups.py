@@ -38,6 +38,7 @@ RENEWAL_RISK_MISSING = "4. N/A"
 
 # Ticket statuses that count as not yet solved.
 OPEN_STATUSES = ("new", "open", "pending", "hold")
+SOLVED_STATUSES = ("solved", "closed")
 
 
 def lookup(col: Column, mapping: Mapping[str, str], default: str | None = None) -> Column:

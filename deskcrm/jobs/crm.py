@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from deskcrm.jobs.merge import DEFAULT_BUCKETS, merge_current
 from deskcrm.jobs.tables import TableStore
@@ -21,18 +21,38 @@ SNAPSHOTS = {
 }
 
 
-def snapshot_objects(spark: SparkSession, source_dir: str, store: TableStore, tables: Mapping[str, str]) -> DataFrame:
-    """Snapshot any CRM objects: ``tables`` names the raw table of each snapshot table.
+# Objects of the daily batch in the order they are written: name, raw table, snapshot table.
+DAILY_OBJECTS = [
+    ("campaign member", "CampaignMember", "campaign_member"),
+    ("opportunity", "Opportunity", "opportunity"),
+    ("account", "Account", "account"),
+    ("opportunity line item", "OpportunityLineItem", "opportunity_line_item"),
+    ("campaign", "Campaign", "campaign"),
+    ("lead", "Lead", "lead"),
+    ("pricebook entry", "PricebookEntry", "pricebook_entry"),
+    ("product2", "Product2", "product2"),
+    ("user", "User", "user"),
+    ("opportunity field history", "OpportunityFieldHistory", "opportunity_field_history"),
+]
+
+
+def daily_run(raw: Mapping[str, DataFrame], store: TableStore,
+              objects: Sequence[tuple[str, str, str]] = tuple(DAILY_OBJECTS)) -> DataFrame:
+    """Replace the snapshot table of every object, in order; ``raw`` holds the raw tables by name.
 
     A raw table with a delete flag (``isdeleted``) loses its deleted rows before the newest row
-    per id is chosen. All columns pass through, so schema drift reaches the snapshot.
+    per id is chosen. All columns pass through, so schema drift reaches the snapshot. A missing
+    raw table fails the job before anything is written.
     """
-    counts = []
-    for target, source in tables.items():
-        raw = spark.read.parquet(f"{source_dir.rstrip('/')}/{source}.parquet")
-        flagged = "isdeleted" in map(str.lower, raw.columns)
-        counts.append((target, source, store.overwrite_bucketed(target, snapshot(raw, live_only=flagged), ["id"], DEFAULT_BUCKETS)))
-    return spark.createDataFrame(counts, "table string, source string, rows bigint")
+    missing = [source for _, source, _ in objects if source not in raw]
+    if missing:
+        raise KeyError(f"no raw table for {', '.join(missing)}")
+    report = []
+    for position, (name, source, table) in enumerate(objects, 1):
+        flagged = "isdeleted" in map(str.lower, raw[source].columns)
+        rows = store.overwrite_bucketed(table, snapshot(raw[source], live_only=flagged), ["id"], DEFAULT_BUCKETS)
+        report.append((position, name, source, table, rows))
+    return store.spark.createDataFrame(report, "position int, object string, source string, table string, rows bigint")
 
 
 def snapshot_run(raw: RawTables, store: TableStore) -> DataFrame:

@@ -7,12 +7,17 @@ Each returns the job's report or its main table as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskcrm.jobs import crm as crm_jobs
 from deskcrm.jobs import desk as desk_jobs
 from deskcrm.jobs.loads import validate_extracts
+from deskcrm.jobs.publish import ensure_database, publish
 from deskcrm.jobs.tables import TableStore
+from deskcrm.plans.catalog import DEFAULT_AS_OF, DESK_REFRESH_ORDER
 from deskcrm.session import scratch_dir
 from deskcrm.sources.raw import RawTables
 
@@ -40,3 +45,17 @@ def raw_extract_validation(spark: SparkSession, source_dir: str, target_dir: str
     """Check declared schemas and quarantine rows without required values; returns counts."""
     store = store_for(spark, target_dir, "validation")
     return validate_extracts(spark, source_dir, store)
+
+
+def desk_catalog_publish(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                         database: str = "desk_products", as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Build all support-desk tables from the raw extracts and publish them as ``database.table``.
+
+    Each run writes to a new folder, by default beside the database's own tables.
+    """
+    raw = RawTables(spark, source_dir)
+    base = target_dir or ensure_database(spark, database)
+    store = TableStore(spark, f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}")
+    desk_jobs.bootstrap_load(raw, store)
+    desk_jobs.full_refresh(raw, store, as_of)
+    return publish(store, database, ["change_event", "audit", *DESK_REFRESH_ORDER])

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskcrm.functions.lookups import OPEN_STATUSES, month_start, share_pct
+from deskcrm.functions.lookups import OPEN_STATUSES, month_start, share_pct, support_type
 from deskcrm.plans.desk import CUSTOM_FIELDS, STATUS_FIELD, ticket_data
 from deskcrm.operators.ordering import highest_before, position, with_next
 from deskcrm.operators.sessions import gap_sessions
@@ -345,3 +345,19 @@ def author_work_sessions(audit_df: DataFrame, gap_minutes: int = 30) -> DataFram
     return sessions.groupBy("author_id", "session").agg(
         F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
         F.count(F.lit(1)).alias("audits"), F.count_distinct("ticket_id").alias("tickets")).drop("session")
+
+
+def ticket_sla_breaches(latest: DataFrame, priority: DataFrame, metric: DataFrame, targets: DataFrame) -> DataFrame:
+    """Tickets whose first reply or resolution took longer than the sheet allows for their type and priority.
+
+    A time or a target that is missing breaches nothing. Priorities must match the sheet's exactly.
+    """
+    rows = latest.select("id", "organization_id", support_type(F.col("recipient")).alias("type"))
+    values = priority.filter(F.col("priority") != F.lit("")).select(F.col("ticket_id").alias("id"), "priority")
+    times = metric.select(F.col("ticket_id").alias("id"), "ttfr", "ttr")
+    late_reply = F.coalesce(F.col("ttfr") > F.col("first_reply_minutes"), F.lit(False))
+    late_resolution = F.coalesce(F.col("ttr") > F.col("resolution_minutes"), F.lit(False))
+    return (rows.join(values, "id").join(times, "id").join(targets.distinct(), ["type", "priority"])
+            .select("id", "organization_id", "type", "priority", "ttfr", "ttr", "first_reply_minutes", "resolution_minutes",
+                    late_reply.alias("late_reply"), late_resolution.alias("late_resolution"))
+            .filter(F.col("late_reply") | F.col("late_resolution")).distinct())

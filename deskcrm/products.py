@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskcrm.plans import analytics, crm, models, reports
+from deskcrm.plans import accounts, analytics, crm, desk, models, reports, texts
 from deskcrm.plans.catalog import DEFAULT_AS_OF, Products
 from deskcrm.sources.raw import RawTables
 
@@ -290,3 +290,32 @@ def component_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 def ticket_volume_forecast(spark: SparkSession, source_dir: str,
                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return models.ticket_volume_forecast(_p(spark, source_dir)["ticket_summary"], as_of)
+
+
+def account_support_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    return accounts.account_support_cost(p["org_account_mapping"], p["ticket_rows"], p["ticket_time_spent"], p["opportunity_fact"])
+
+
+def new_account_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    return accounts.new_account_coverage(p["crm_account_snapshot"], p.raw.crm_account_created, p["rep_account_map"])
+
+
+def org_account_mapping_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return accounts.org_account_mapping_history(raw.organization_snapshots, raw.opportunity_snapshots, raw.org_account_overrides)
+
+
+def ticket_sla_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    return reports.ticket_sla_breaches(p["ticket_rows"], p["ticket_priority"], p["ticket_metric"], p.raw.sla_targets)
+
+
+def csat_comment_themes(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    return texts.csat_comment_themes(desk.ticket_csat(p["satisfaction_rating"], p["ticket_summary"]), p["ticket_component"])
+
+
+def similar_solved_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return texts.similar_solved_tickets(_p(spark, source_dir)["ticket_latest"])

@@ -67,6 +67,12 @@ DDL = {
         "account_name string, name string, opportunity_id string, org_name string, org_id bigint, "
         "account_id string"
     ),
+    "organization_snapshots": "snapshot_date date, id bigint, name string, customer_id string",
+    "opportunity_snapshots": (
+        "snapshot_date date, id string, name string, account_id string, account_name string"
+    ),
+    "crm_account_created": "id string, createddate timestamp",
+    "sla_targets": "type string, priority string, first_reply_minutes bigint, resolution_minutes bigint",
 }
 
 # Columns that must never be NULL in a usable row of each desk table.

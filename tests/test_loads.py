@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,25 +54,66 @@ def test_one_drifted_file_among_good_ones_fails(spark, monkeypatch, drifted):
         loads.check_schema(spark, folder, "users")
 
 
-def test_generic_crm_object_snapshots(spark):
-    from deskcrm.jobs.crm import snapshot_objects
+def test_daily_crm_run_replaces_each_object_in_order(spark):
+    from deskcrm.jobs.crm import DAILY_OBJECTS, daily_run
 
-    folder = scratch_dir(spark, "crm-objects")
     # Made-up campaign members: id A's newest row is deleted, B's flag is NULL.
     members = spark.createDataFrame(
         [("A", False, "2026-01-01 00:00:00", "x"), ("A", True, "2026-02-01 00:00:00", "y"),
          ("B", None, "2026-01-01 00:00:00", "z"), ("C", False, "2026-01-01 00:00:00", "w")],
         "id string, isdeleted boolean, t string, status string").select(
         "id", "isdeleted", F.to_timestamp("t").alias("_sdc_batched_at"), "status")
-    members.write.parquet(f"{folder}/src/CampaignMember.parquet")
-    periods = members.drop("isdeleted")
-    periods.write.parquet(f"{folder}/src/Period.parquet")
-    store = TableStore(spark, f"{folder}/out")
-    report = {r["table"]: r["rows"] for r in
-              snapshot_objects(spark, f"{folder}/src", store, {"campaign_member": "CampaignMember", "period": "Period"}).collect()}
-    assert report == {"campaign_member": 2, "period": 3}
+    raw = {source: members for _, source, _ in DAILY_OBJECTS} | {"User": members.drop("isdeleted")}
+    store = TableStore(spark, scratch_dir(spark, "crm-objects"))
+    for _ in range(2):
+        report = [tuple(r) for r in daily_run(raw, store).collect()]
+        assert report[0] == (1, "campaign member", "CampaignMember", "campaign_member", 2)
+        assert [r[-1] for r in report] == [3 if r[1] == "user" else 2 for r in report] and len(report) == 10
     kept = {r["id"]: r["status"] for r in store.read("campaign_member").collect()}
     assert kept == {"A": "x", "C": "w"}
+    assert {r["id"]: r["status"] for r in store.read("user").collect()} == {"A": "y", "B": "z", "C": "w"}
+    with pytest.raises(KeyError, match="Lead"):
+        daily_run({k: v for k, v in raw.items() if k != "Lead"}, store)
+
+
+def audits(spark, rows):
+    """Made-up audits: id, created on, arrived on (days of one month), and the value of one event, if any."""
+    return spark.createDataFrame(rows, "id long, made int, came int, value string").selectExpr(
+        "id", "id * 10 as ticket_id", "make_timestamp(2026, 3, made, 0, 0, 0) as created_at", "7L as author_id",
+        "if(value is null, array(), array(named_struct('id', id + 100, 'type', 'Change', 'field_name', 'status', "
+        "'value', value, 'previous_value', cast(null as string)))) as events",
+        "make_timestamp(2026, 3, came, 0, 0, 0) as _sdc_batched_at")
+
+
+def test_backfill_adds_late_audits_once(spark):
+    from types import SimpleNamespace
+
+    from deskcrm.jobs.desk import backfill_late_audits, bootstrap_load
+
+    everything = audits(spark, [(1, 1, 1, "a"), (2, 9, 9, "b"), (2, 9, 11, "b"), (3, 2, 10, "c"), (3, 2, 12, "c"), (4, 3, 10, None), (5, 12, 12, "")])
+    store = TableStore(spark, scratch_dir(spark, "backfill"))
+    bootstrap_load(SimpleNamespace(ticket_audits=everything.filter("id not in (3, 4)")), store)
+    raw = SimpleNamespace(ticket_audits=everything, spark=spark)
+    assert {tuple(r) for r in backfill_late_audits(raw, store).collect()} == {("change_event", 1, 4), ("audit", 2, 5)}
+    assert {tuple(r) for r in backfill_late_audits(raw, store).collect()} == {("change_event", 0, 4), ("audit", 0, 5)}
+    whole = TableStore(spark, scratch_dir(spark, "whole"))
+    bootstrap_load(raw, whole)
+    for table in ("audit", "change_event"):
+        assert sorted(map(str, store.read(table).collect())) == sorted(map(str, whole.read(table).collect()))
+
+
+def test_published_tables_are_replaced_and_others_stay(spark):
+    from deskcrm.jobs.publish import publish
+
+    database = f"desk_{uuid.uuid4().hex[:8]}"
+    for n in (3, 5):
+        store = TableStore(spark, scratch_dir(spark, "published"))
+        store.overwrite("numbers", spark.range(n).selectExpr("id", "id * 2 as twice"))
+        assert [tuple(r) for r in publish(store, database, ["numbers"]).collect()] == [(f"{database}.numbers", ["id", "twice"], n)]
+        assert spark.table(f"{database}.numbers").count() == n
+        spark.sql(f"create table if not exists {database}.other using parquet as select 1 as one")
+    assert {t.name for t in spark.catalog.listTables(database)} == {"numbers", "other"}
+    spark.sql(f"drop database {database} cascade")
 
 
 def test_merge_keeps_old_rows_of_a_table_without_success_marker(spark):
