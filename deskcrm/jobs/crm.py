@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from deskcrm.jobs.merge import DEFAULT_BUCKETS, merge_current
+from deskcrm.jobs.merge import merge_current
 from deskcrm.jobs.tables import TableStore
 from deskcrm.operators.versions import snapshot
 from deskcrm.plans import crm
@@ -50,7 +50,7 @@ def daily_run(raw: Mapping[str, DataFrame], store: TableStore,
     report = []
     for position, (name, source, table) in enumerate(objects, 1):
         flagged = "isdeleted" in map(str.lower, raw[source].columns)
-        rows = store.overwrite_bucketed(table, snapshot(raw[source], live_only=flagged), ["id"], DEFAULT_BUCKETS)
+        rows = store.overwrite_bucketed(table, snapshot(raw[source], live_only=flagged), ["id"])
         report.append((position, name, source, table, rows))
     return store.spark.createDataFrame(report, "position int, object string, source string, table string, rows bigint")
 
@@ -59,7 +59,7 @@ def snapshot_run(raw: RawTables, store: TableStore) -> DataFrame:
     """Replace each snapshot table with the current rows of its raw object table."""
     counts = []
     for table, (source, build) in SNAPSHOTS.items():
-        rows = store.overwrite_bucketed(table, build(raw.read(source)), ["id"], DEFAULT_BUCKETS)
+        rows = store.overwrite_bucketed(table, build(raw.read(source)), ["id"])
         counts.append((table, source, rows))
     return raw.spark.createDataFrame(counts, "table string, source string, rows bigint")
 

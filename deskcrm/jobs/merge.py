@@ -16,22 +16,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskcrm.jobs.tables import BUCKET_COLUMN, TableStore, key_bucket
-
-# Buckets of a merged table; each holds about 1/64 of the keys.
-DEFAULT_BUCKETS = 64
+from deskcrm.jobs.tables import BUCKET_COLUMN, TableStore, buckets_for, key_bucket
 
 
 def merge_current(store: TableStore, name: str, batch: DataFrame, keys: Sequence[str],
-                  current: Callable[[DataFrame], DataFrame],
-                  buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Merge ``batch`` into table ``name``; returns the bucket numbers it rewrote.
+                  current: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """Merge ``batch`` into table ``name``; returns the names of the buckets it rewrote.
 
     ``current`` maps all rows of some keys to their current rows (e.g. a
     snapshot or latest-versions function); it must look at each key alone.
-    The touched bucket numbers (at most ``buckets`` of them) are the only
+    The names of the touched buckets, at most as many as the table has, are the only
     values brought to the driver.
     """
+    buckets = store.buckets(name) or buckets_for(batch)
     tagged = batch.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
     touched = sorted(r[0] for r in tagged.select(BUCKET_COLUMN).distinct().collect())
     if not touched:

@@ -8,25 +8,37 @@ from the last written table instead of from the raw extracts.
 Tables that are updated by key (snapshots kept current by merges) are stored
 partitioned by a hash bucket of the key, ``_bucket``. A merge rewrites only the
 buckets its batch touches, through dynamic partition overwrite, so a small
-batch does not rewrite the whole table.
+batch does not rewrite the whole table. Each time a table is written whole, the
+number of buckets follows its size; the bucket names carry it (``17-of-64``).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskcrm.operators.joins import planned_size
 from deskcrm.session import checkpoint_dir
 
 BUCKET_COLUMN = "_bucket"
 
 
+# A table has so many buckets at least, and one for every BUCKET_BYTES of its planned size.
+LEAST_BUCKETS = 64
+BUCKET_BYTES = 256 * 1024 * 1024
+
+
+def buckets_for(df: DataFrame) -> int:
+    return max(LEAST_BUCKETS, math.ceil(planned_size(df) / BUCKET_BYTES))
+
+
 def key_bucket(keys: Sequence[str], buckets: int):
-    """Stable hash bucket of the key columns (xxhash64, not Python's hash)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    """Stable hash bucket of the key columns (xxhash64, not Python's hash), named with their number."""
+    return F.concat(F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
 
 
 class TableStore:
@@ -37,15 +49,23 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def exists(self, name: str) -> bool:
-        """Whether the table's folder holds any data, with or without a marker of success."""
+    def _entries(self, name: str) -> list[str]:
+        """Names of the files and folders of the table, none if it doesn't exist."""
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(jpath):
-            return False
-        names = [f.getPath().getName() for f in fs.listStatus(jpath)]
-        return any("=" in n or not n.startswith(("_", ".")) for n in names)
+        return [f.getPath().getName() for f in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+    def exists(self, name: str) -> bool:
+        """Whether the table's folder holds any data, with or without a marker of success."""
+        return any("=" in n or not n.startswith(("_", ".")) for n in self._entries(name))
+
+    def buckets(self, name: str) -> int | None:
+        """Number of buckets that the table was written with; None without any."""
+        numbers = {int(n.rpartition("-of-")[2]) for n in self._entries(name) if n.startswith(f"{BUCKET_COLUMN}=")}
+        if len(numbers) > 1:
+            raise ValueError(f"{self.path(name)} mixes tables of {sorted(numbers)} buckets")
+        return next(iter(numbers), None)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table; an empty frame of ``schema`` when it was never written."""
@@ -77,9 +97,9 @@ class TableStore:
     def append(self, name: str, df: DataFrame) -> int:
         return self._write(df, name, "append")
 
-    def overwrite_bucketed(self, name: str, df: DataFrame, keys: Sequence[str], buckets: int) -> int:
-        """Replace the whole table, partitioned by the hash bucket of ``keys``."""
-        return self._write(df.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets)), name,
+    def overwrite_bucketed(self, name: str, df: DataFrame, keys: Sequence[str], buckets: int | None = None) -> int:
+        """Replace the whole table, partitioned by the hash bucket of ``keys``; their number follows its size."""
+        return self._write(df.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets or buckets_for(df))), name,
                            "overwrite", [BUCKET_COLUMN])
 
     def overwrite_bucketed_as_is(self, name: str, df: DataFrame) -> int:

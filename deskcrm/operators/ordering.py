@@ -76,11 +76,3 @@ def with_next(df: DataFrame, key: str, seq: str, columns: Sequence[str], prefix:
     nxt = df.select(F.col(key), (F.col(seq) - 1).alias(seq),
                     *[F.col(c).alias(f"{prefix}{c}") for c in columns])
     return df.join(nxt, [key, seq], "left")
-
-
-def with_previous(df: DataFrame, key: str, seq: str, columns: Sequence[str],
-                  prefix: str = "prev_") -> DataFrame:
-    """Adds the ``columns`` of the previous row of the same key (by ``seq``), NULL for the first."""
-    prev = df.select(F.col(key), (F.col(seq) + 1).alias(seq),
-                     *[F.col(c).alias(f"{prefix}{c}") for c in columns])
-    return df.join(prev, [key, seq], "left")

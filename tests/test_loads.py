@@ -130,3 +130,15 @@ def test_merge_keeps_old_rows_of_a_table_without_success_marker(spark):
     finally:
         spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
     assert {r.id: r.v for r in store.read("t").collect()} == {i: "new" if i < 3 else "old" for i in range(200)}
+
+
+def test_merge_keeps_to_the_buckets_of_the_table(spark):
+    from deskcrm.jobs.merge import merge_current
+    from deskcrm.operators.versions import latest_versions
+
+    store = TableStore(spark, scratch_dir(spark, "buckets"))
+    current = lambda rows: latest_versions(rows, "id").drop("rn").distinct()
+    store.overwrite_bucketed("t", spark.range(100).selectExpr("id", "1 as _sdc_sequence"), ["id"], 7)
+    touched = merge_current(store, "t", spark.range(98, 102).selectExpr("id", "2 as _sdc_sequence"), ["id"], current)
+    assert store.buckets("t") == 7 and all(name.endswith("-of-7") for name in touched)
+    assert sorted(map(tuple, store.read("t").collect())) == [(i, 1 if i < 98 else 2) for i in range(102)]
