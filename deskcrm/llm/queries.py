@@ -83,9 +83,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: statistics of its words and lines, and whether it passes the quality rules."""
+    """Per document: statistics of its words and lines, and whether it passes the quality rules.
+
+    Which rule a text breaks first depends on their measured costs, so it isn't reported: reruns agree.
+    """
     judged = quality_rules.judge(read_table(spark, folder, "documents"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
