@@ -47,6 +47,8 @@ RULES = (
 )
 # Sentences end at these signs before white space, and at blank lines.
 SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n"
+# Signs of comments, lists and frames before the words of a line.
+LINE_SIGNS = r"(?m)^[^\p{L}\p{N}\n]+"
 
 
 def normalised(text: Column) -> Column:
@@ -57,38 +59,55 @@ def _normal(text: str) -> str:
     return re.sub("[^a-z0-9]+", " ", text.lower()).strip()
 
 
+def _parts(sentence: str) -> list[str]:
+    """A known sentence, normalised, in the parts that texts are split into."""
+    return [n for part in re.split(SENTENCE_END, sentence) if (n := _normal(part))]
+
+
 def find_licences(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text",
                   sentences: Mapping[str, str] = SENTENCES, rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> DataFrame:
     """``keep`` columns, ``licences`` (names, sorted, comma-joined) and ``sentences`` (identifiers
     in order of the text) of every row.
 
-    A sentence may run over lines; a line that is a known sentence counts too, whatever is
-    around it. Null and empty texts state none. Repeated rows stay apart.
+    A sentence may run over lines, also those of a comment; a line that is a known sentence counts
+    too, whatever is around it. Later parts of a known sentence that is split, as at a colon, have
+    its identifier with a number. Null and empty texts state none. Repeated rows stay apart.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame([(_normal(v), k) for k, v in sentences.items()], "normal string, sentence string")
-    words = sorted({_normal(v).split()[0] for v in sentences.values()})
-    longest = 2 * max(map(len, sentences.values()))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"), F.monotonically_increasing_id().alias("row"),
-                       F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-
-    # Whole sentences, and the lines of those that run over several.
+    known: dict[str, str] = {}
+    for name, sentence in sentences.items():
+        for i, part in enumerate(_parts(sentence)):
+            known.setdefault(part, f"{name}-part{i + 1}" if i else name)
+    identifiers = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    words = sorted({part.split()[0] for part in known})
+    longest = 2 * max(map(len, known))
     opening = rf"(?i)^[^a-z0-9]*({'|'.join(words)})(?![a-z0-9])"
-    likely = lambda parts: F.filter(parts, lambda s: (F.length(s) <= longest) & s.rlike(opening))
-    split = F.split("text", SENTENCE_END)
-    pieces = F.flatten(F.transform(split, lambda s, i: F.transform(
-        F.array_distinct(F.concat(likely(F.array(s)), F.when(F.instr(s, "\n") > 0, likely(F.split(s, "\n"))).otherwise(F.array().cast("array<string>")))),
-        lambda p, j: F.struct(i.alias("i"), j.alias("j"), p.alias("piece")))))
-    found = (rows.select("kept", "row", F.explode_outer(pieces).alias("p"))
-             .withColumn("normal", normalised(F.col("p.piece"))).join(F.broadcast(known), "normal", "left"))
-    at = F.when(F.col("sentence").isNotNull(), F.struct("p.i", "p.j", "sentence"))
-    per_row = found.groupBy("row").agg(F.first("kept").alias("kept"), F.sort_array(F.collect_list(at)).alias("at"))
-    per_row = per_row.withColumn("said", F.transform("at", lambda x: x["sentence"]))
-
-    def met(rule: Sequence[str]) -> Column:
-        """Whether the rule's sentences are said in its order: each one said moves on to the next."""
-        steps = F.lit(list(rule))
-        return F.aggregate("said", F.lit(0), lambda n, s: n + F.get(steps, n).eqNullSafe(s).cast("int")) == len(rule)
-
-    names = F.array_distinct(F.sort_array(F.array_compact(F.array(*[F.when(met(r), F.lit(name)) for name, r in rules]))))
-    return per_row.select("kept.*", F.array_join(names, ",").alias("licences"), F.array_join("said", ",").alias("sentences"))
+
+    def said(parts: Column) -> Column:
+        """Identifiers of those parts that are known."""
+        likely = F.filter(parts, lambda s: (F.length(s) <= longest) & s.rlike(opening))
+        return F.array_compact(F.transform(likely, lambda s: F.try_element_at(identifiers, normalised(s))))
+
+    def heard(part: Column) -> Column:
+        """What the part says as a whole or, if that isn't known, what its lines say."""
+        whole = F.get(F.filter(F.array(said(F.array(part))), lambda x: F.size(x) > 0), F.lit(0))
+        return F.coalesce(whole, F.when(F.instr(part, "\n") > 0, said(F.split(part, "\n"))), F.array().cast("array<string>"))
+
+    plain = F.regexp_replace(F.coalesce(F.col(f"`{text}`"), F.lit("")), LINE_SIGNS, "")
+    per_row = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"),
+                          F.flatten(F.transform(F.split(plain, SENTENCE_END), heard)).alias("said"))
+
+    steps = [(name, [known[part] for sentence in rule for part in _parts(sentences[sentence])]) for name, rule in rules]
+
+    def times(rule: list[str]) -> Column:
+        """How often the rule's sentences are said in its order: each one said moves on to the next."""
+        moves = F.aggregate("said", F.lit(0), lambda n, s: n + F.get(F.lit(rule), n % len(rule)).eqNullSafe(s).cast("int"))
+        return F.floor(moves / len(rule))
+
+    def found(rule: list[str]) -> Column:
+        """Whether the rule is met by itself, not only as the beginning of a longer one."""
+        longer = [times(r) for _, r in steps if len(r) > len(rule) and r[:len(rule)] == rule]
+        return times(rule) > sum(longer, F.lit(0))
+
+    names = F.array_distinct(F.sort_array(F.array_compact(F.array(*[F.when(found(r), F.lit(name)) for name, r in steps]))))
+    licences = F.when(F.size("said") > 0, F.array_join(names, ",")).otherwise("")
+    return per_row.select("kept.*", licences.alias("licences"), F.array_join("said", ",").alias("sentences"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from deskcrm.llm.licences import SENTENCES, find_licences
+from deskcrm.llm.licences import RULES, SENTENCES, find_licences
 
 
 def test_licences(spark, odd_docs, no_docs):
@@ -29,3 +29,80 @@ def test_stated_lines_in_documents(spark, sf0001):
         for name, sentence in SENTENCES.items():
             if sentence in (d.text or "").split("\n"):
                 assert name in found[d.doc_id]
+
+
+# The usual notices, with made-up names.
+GPL3 = """Copyright (C) 2020 A. Writer
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+MIT = """Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM."""
+APACHE = """Copyright 2020 A. Writer
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+BSD2 = """Copyright (c) 2020, A. Writer
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD3 = BSD2 + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+NOTICES = {"GPL-3.0-or-later": GPL3, "MIT": MIT, "Apache-2.0": APACHE, "BSD-2-Clause": BSD2, "BSD-3-Clause": BSD3}
+
+
+def as_comments(notice: str) -> list[str]:
+    """The notice by itself and in the comments of several languages."""
+    lines = notice.split("\n")
+    return [notice, "/*\n" + "\n".join(f" * {x}".rstrip() for x in lines) + "\n */\nint main() {}",
+            *("\n".join(f"{sign} {x}".rstrip() for x in lines) + "\n\ncode" for sign in ("#", "//", "--", ";;"))]
+
+
+def licences_of(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licences for r in find_licences(docs).orderBy("doc_id").collect()]
+
+
+def test_usual_notices_plain_and_as_comments(spark):
+    wanted, texts = zip(*[(name, text) for name, notice in NOTICES.items() for text in as_comments(notice)], strict=True)
+    assert licences_of(spark, list(texts)) == list(wanted)
+    assert licences_of(spark, [f"{BSD3}\n\n{BSD2}"]) == ["BSD-2-Clause,BSD-3-Clause"]
+
+
+def test_every_rule_is_met_by_its_sentences(spark):
+    texts = ["\n\n".join(SENTENCES[s] for s in rule) for _, rule in RULES]
+    assert licences_of(spark, texts) == [name for name, _ in RULES]
