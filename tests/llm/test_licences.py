@@ -106,3 +106,36 @@ def test_usual_notices_plain_and_as_comments(spark):
 def test_every_rule_is_met_by_its_sentences(spark):
     texts = ["\n\n".join(SENTENCES[s] for s in rule) for _, rule in RULES]
     assert licences_of(spark, texts) == [name for name, _ in RULES]
+
+
+STATEMENTS = {
+    "This project is licensed under the MIT License.": "MIT",
+    "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": "MIT",
+    "The MIT License (MIT)": "MIT",
+    "Teapot is MIT licensed.": "MIT",
+    "// SPDX-License-Identifier: MIT\npragma once": "MIT",
+    "# SPDX-License-Identifier: GPL-2.0+": "GPL-2.0-or-later",
+    "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */": "GPL-2.0-only",
+    "SPDX-License-Identifier: (Apache-2.0 OR MIT)": "Apache-2.0,MIT",
+    '{"name": "teapot",\n "license": "ISC",\n "main": "index.js"}': "ISC",
+    "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": "Apache-2.0,MIT",
+    "Teapot is released under the GNU GPL v3 or any later version.": "GPL-3.0-or-later",
+    "This library is distributed under the terms of the GNU Lesser General Public License version 2.1.": "LGPL-2.1-only",
+    "The server is available under the AGPLv3.": "AGPL-3.0-only",
+    "Licensed under the BSD 3-Clause License.": "BSD-3-Clause",
+    "The text is available under the Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+    "Released under CC0 1.0.": "CC0-1.0",
+    "This is free and unencumbered software released into the public domain.": "Unlicense",
+    "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.": "MPL-2.0",
+    "This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General Public License\nas published by the Free Software Foundation; either version 2\nof the License, or (at your option) any later version.": "GPL-2.0-or-later",
+    "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.": "LGPL-2.1-or-later",
+    "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "AGPL-3.0-or-later",
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+    "This project is not licensed under the MIT License.": "",
+    "The book was published by MIT.": "",
+    "A driving license is needed under the law.": "",
+}
+
+
+def test_short_statements_and_tags(spark):
+    assert dict(zip(STATEMENTS, licences_of(spark, list(STATEMENTS)), strict=True)) == STATEMENTS
