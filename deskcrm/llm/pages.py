@@ -23,7 +23,10 @@ from deskcrm.llm.tables import map_texts
 from deskcrm.llm.trees import BoostedTrees
 
 SAMPLE_PAGES = 600
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|textarea|select|svg|iframe|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
+# What is dropped whole, and tags. A self-closed svg is empty; a title without an end stops at the next tag.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+                    r"""|<title(?=[\s/>])[^>]*>(?:(?:(?!</?(?:head|body)[\s/>]|<title[\s/>]).)*?</title\s*>|[^<]*)"""
+                    r"""|<(script|style|noscript|template|textarea|select|svg|iframe|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
                     r"""|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.I | re.S)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORDS = re.compile(r"[a-z]+")
@@ -70,6 +73,8 @@ def parse(source: str) -> Page:
         if not (tag := m[3]):
             continue
         tag = tag.lower()
+        if tag == "head":  # its end may be left out, and what it may hold has no text: not an element here
+            continue
         block += tag not in INLINE
         if tag == "br":
             page.texts.append((open_[-1], block, " "))

@@ -28,6 +28,15 @@ def test_article(model):
     assert large.count("\n") == 2_002 and "cookies" not in large and "Copyright" not in large and "First!" not in large
 
 
+def test_head_without_end_and_closed_svg(model):
+    """The end of a head may be left out, with or without a body tag, and <svg/> holds nothing."""
+    page = PAGE.format("")
+    wanted = model.texts([page])[0]
+    open_heads = [page.replace("</head>", ""), page.replace("</head><body>", ""), page.replace("</title>", ""), page.replace("Shop</title>", "a < b</title>")]
+    icons = [page.replace("<article>", f"{icon}<article>") for icon in ("<svg/>", '<svg class="a>b" />', "<svg><title>x</title><text>icon</text></svg>")]
+    assert model.texts(open_heads + icons) == [wanted] * 7
+
+
 def test_held_out_layouts(model):
     """On layouts made with another seed, nearly all words of articles are found and few others."""
     texts = model.texts(list(sample_pages(200, seed=99)))
