@@ -4,7 +4,8 @@ Every sentence gets a probability from the beginnings of its words; a document i
 at least one sentence is: its score is the noisy-or of theirs. Word beginnings of several
 lengths stand for a word in all its endings. Only those that labelled toxic documents have
 far more often than chance explains take part, and their weights are fitted to the labels
-of the documents through the noisy-or.
+of the documents through the noisy-or. A sentence with none of them adds nothing to the score,
+so a clean text stays clean at any length.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ SENTENCE_ENDS = np.array([ord(c) for c in ".!?\n…。！？"], np.uint32)
 
 @dataclass
 class ToxicityModel:
-    weights: np.ndarray  # by slot of a word beginning
+    weights: np.ndarray  # by slot of a word beginning; zero for those that take no part
     bias: float
 
 
@@ -80,7 +81,7 @@ def fit_texts(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         first += len(block)
     share = toxic.mean() if len(toxic) else 0.0
     if not 0 < share < 1:
-        return ToxicityModel(np.zeros(SLOTS, np.float32), -30.0 if share == 0 else 30.0)
+        return ToxicityModel(np.full(SLOTS, share, np.float32), -30.0 if share == 0 else 30.0)
     # Twice a likelihood ratio is the usual measure of association; here its logarithm as it is.
     rate = np.clip(bad / np.maximum(seen, 1), 1e-9, 1 - 1e-9)
     gain = bad * np.log(rate / share) + (seen - bad) * np.log((1 - rate) / (1 - share))
@@ -88,8 +89,8 @@ def fit_texts(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     column = np.full(SLOTS, -1)
     column[chosen] = np.arange(len(chosen))
 
-    # Only sentences with a chosen beginning differ from each other: [sentence, column] pairs.
-    rows, columns, owner, plain, first, n = [], [], [], np.zeros(len(texts)), 0, 0
+    # Only sentences with a chosen beginning count: [sentence, column] pairs.
+    rows, columns, owner, first, n = [], [], [], 0, 0
     for block in blocks(texts):
         words, _ = _words(block)
         found = column[words.slots]
@@ -98,21 +99,19 @@ def fit_texts(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         rows.append(row + n)
         columns.append(found[word, at])
         owner.append(words.document[marked] + first)
-        plain[first:first + len(block)] = np.bincount(words.document[np.unique(words.sentence)], minlength=len(block))
         n += len(marked)
         first += len(block)
     rows, columns, owner = map(np.concatenate, (rows, columns, owner))
-    plain -= np.bincount(owner, minlength=len(texts))
 
     def gradients(params: list[np.ndarray]) -> list[np.ndarray]:
         weights, bias = params
         z = by_owner(weights[columns], rows, n) + bias
-        clean = by_owner(np.logaddexp(0, z), owner, len(texts)) + plain * np.logaddexp(0, bias)  # -log(1 - score)
+        clean = by_owner(np.logaddexp(0, z), owner, len(texts))  # -log(1 - score)
         slope = np.where(toxic == 1, -1 / np.expm1(np.clip(clean, 1e-9, 500)), 1.0) / len(texts)
         slope = np.maximum(slope, -1e3 / len(texts))
         by_sentence = slope[owner] / (1 + np.exp(-z))
         return [by_owner(by_sentence[rows], columns, len(weights)) + 1e-5 * weights,
-                np.array([by_sentence.sum() + (slope * plain).sum() / (1 + np.exp(-bias[0]))])]
+                np.array([by_sentence.sum()])]
 
     params = [np.full(len(chosen), 4.0), np.array([-9.0])]
     adam(params, gradients, 300, 0.05)
@@ -124,13 +123,14 @@ def fit_texts(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
 def score_texts(texts: list[str], model: ToxicityModel) -> tuple[list[float], list[str]]:
     """Score of each text, and its offending sentences as ``start:end`` of code points, comma-joined."""
     words, marks = _words(texts)
-    z = by_owner(model.weights[words.slots].sum(1), words.sentence, len(words.ends)) + model.bias
-    spoken = np.bincount(words.sentence, minlength=len(words.ends)) > 0
-    clean = np.where(spoken, np.logaddexp(0, z), 0.0)
+    weights = model.weights[words.slots]
+    z = by_owner(weights.sum(1), words.sentence, len(words.ends)) + model.bias
+    marked = by_owner((weights != 0).any(1), words.sentence, len(words.ends)) > 0
+    clean = np.where(marked, np.logaddexp(0, z), 0.0)
     ends = words.ends
     scores = 1 - np.exp(-by_owner(clean[ends > 0], words.document[ends > 0], len(texts)))
     spans: list[list[str]] = [[] for _ in texts]
-    for s in np.flatnonzero(spoken & (z > 0)).tolist():
+    for s in np.flatnonzero(marked & (z > 0)).tolist():
         d = int(words.document[s])
         spans[d].append(f"{ends[s - 1] - marks[d]}:{ends[s] - marks[d] - (ends[s] == marks[d + 1])}")
     return scores.tolist(), [",".join(s) for s in spans]

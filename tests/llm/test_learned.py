@@ -25,10 +25,21 @@ def test_held_out_labels(spark, report, label, least):
 CLEAN = ["The harbour opens at dawn.", "Bread needs time to rise.", "A map hangs in the hall.", "Rain fell on the old bridge.", "They sold lamps and chairs."]
 
 
-def test_the_offending_sentence_is_located():
+def rude_model() -> toxicity.ToxicityModel:
     texts = [" ".join(CLEAN[i % 5:] + CLEAN[:i % 3]) for i in range(80)]
     rude = [f"{CLEAN[i % 5]} You vile scum, leave now! {CLEAN[(i + 1) % 5]}" for i in range(80)]
-    model = toxicity.fit_texts(texts + rude, np.array([0.0] * 80 + [1.0] * 80))
+    return toxicity.fit_texts(texts + rude, np.array([0.0] * 80 + [1.0] * 80))
+
+
+def test_a_clean_text_stays_clean_at_any_length():
+    novel = " ".join(CLEAN * 4_000)
+    scores, spans = toxicity.score_texts([novel, f"{novel} You vile scum, leave now!"], rude_model())
+    assert scores[0] == 0 and spans[0] == ""
+    assert scores[1] > toxicity.THRESHOLD and spans[1].count(":") == 1
+
+
+def test_the_offending_sentence_is_located():
+    model = rude_model()
     text = "😀 Bread needs time. You vile scum, leave now! Rain fell."
     scores, spans = toxicity.score_texts([text, "Rain fell on the map.", ""], model)
     assert scores[0] > 0.7 > scores[1] >= scores[2] == 0
