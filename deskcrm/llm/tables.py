@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from deskcrm.session import checkpoint_dir
 
@@ -56,7 +56,7 @@ def map_texts(docs: DataFrame, score: Callable[[list[str]], list], fields: Seque
                 for column, values in zip(made_columns, score(block), strict=True):
                     column.extend(values)
             arrays = [batch.column(i) for i in range(n_kept)]
-            arrays += [pa.array(c, ARROW[f.dataType.typeName()]) for c, f in zip(made_columns, fields, strict=True)]
+            arrays += [pa.array(c, arrow_type(f.dataType)) for c, f in zip(made_columns, fields, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names)
 
     return docs.select(*columns).mapInArrow(run, out)
@@ -66,6 +66,14 @@ ARROW = {"long": pa.int64(), "integer": pa.int32(), "double": pa.float64(), "str
          "binary": pa.binary(), "boolean": pa.bool_()}
 
 
+def arrow_type(kind: DataType) -> pa.DataType:
+    if isinstance(kind, ArrayType):
+        return pa.list_(arrow_type(kind.elementType))
+    if isinstance(kind, StructType):
+        return pa.struct([(f.name, arrow_type(f.dataType)) for f in kind.fields])
+    return ARROW[kind.typeName()]
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The batches in parts of few rows, so that only a few texts and results are in memory twice."""
     for batch in batches:
