@@ -11,16 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskcrm.llm import bpe, credentials, licences, mixing, pages, quality_model, quality_rules, simhash, toxicity, vectors
+from deskcrm.llm import (bpe, collocations, credentials, licences, mixing, packing, pages, quality_model, quality_rules,
+                         repeats, simhash, toxicity, vectors)
 from deskcrm.llm.samples import fold_of
 from deskcrm.llm.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+PACKING_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
-def merge_ranks(folder: str | None = None) -> bytes:
+def merge_ranks(folder: str | None = None, file: str = RANKS_FILE) -> bytes:
     """The table of merge ranks in the tokenizer folder, by default that of TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as f:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file), "rb") as f:
         return f.read()
 
 
@@ -95,3 +97,26 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its fingerprint and the smallest id among its near duplicates."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def sticky_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the phrases whose words stand together most above chance."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document: its place in a training sequence, and a checksum of its tokens."""
+    pieces = packing.pack(read_table(spark, folder, "documents"), merge_ranks(file=PACKING_RANKS_FILE))
+    return pieces.select("doc_id", "start", F.expr("octet_length(token_ids) div 4").alias("length"),
+                         F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """Per document: number of runs of repeated words, the longest one, and hashes of all runs and of the collapsed text."""
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("first"), (-r["period"]).alias("steps"))))
+    found = repeats.find_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.first")).alias("start"), F.col("longest.length"),
+        (-F.col("longest.steps")).alias("period"), F.expr("1000 * longest.length div -longest.steps").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
