@@ -5,6 +5,11 @@ A ``TableStore`` names each table ``<base>/<name>``. Jobs replace a table with
 table back, so each product is computed once and a lost executor recomputes
 from the last written table instead of from the raw extracts.
 
+Every replacement is a new folder, ``version-<number>-<id>``, which becomes the
+table when a marker file is put into it, after all its rows are written. Until
+then, and if the job fails, readers find the version before. Old versions stay,
+for queries that still read them; the storage's own retention rules clear them.
+
 Tables that are updated by key (snapshots kept current by merges) are stored
 partitioned by a hash bucket of the key, ``_bucket``. A merge rewrites only the
 buckets its batch touches, through dynamic partition overwrite, so a small
@@ -15,17 +20,18 @@ number of buckets follows its size; the bucket names carry it (``17-of-64``).
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskcrm.operators.joins import planned_size
+from deskcrm.operators.joins import planned_size, source_size
 from deskcrm.session import checkpoint_dir
 
 BUCKET_COLUMN = "_bucket"
-
+VERSION, COMPLETE = "version-", "_complete"
 
 # A table has so many buckets at least, and one for every BUCKET_BYTES of its planned size.
 LEAST_BUCKETS = 64
@@ -33,7 +39,8 @@ BUCKET_BYTES = 256 * 1024 * 1024
 
 
 def buckets_for(df: DataFrame) -> int:
-    return max(LEAST_BUCKETS, math.ceil(planned_size(df) / BUCKET_BYTES))
+    """Buckets for the rows of ``df``, which are taken to need no more room than what they are made from."""
+    return max(LEAST_BUCKETS, math.ceil(min(planned_size(df), source_size(df)) / BUCKET_BYTES))
 
 
 def key_bucket(keys: Sequence[str], buckets: int):
@@ -49,20 +56,39 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def _entries(self, name: str) -> list[str]:
-        """Names of the files and folders of the table, none if it doesn't exist."""
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def _hadoop(self, path: str):
+        """The Hadoop form of ``path``, and its file system."""
+        sc = self.spark.sparkContext
+        jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath, jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+
+    def _entries(self, path: str) -> list[str]:
+        """Names of the files and folders in ``path``, none if it doesn't exist."""
+        jpath, fs = self._hadoop(path)
         return [f.getPath().getName() for f in fs.listStatus(jpath)] if fs.exists(jpath) else []
 
+    def current(self, name: str) -> str:
+        """Folder of the table's newest complete version, or its own folder if it has none."""
+        versions = (n for n in self._entries(self.path(name)) if n.startswith(VERSION))
+        for version in sorted(versions, reverse=True):
+            folder = f"{self.path(name)}/{version}"
+            jpath, fs = self._hadoop(f"{folder}/{COMPLETE}")
+            if fs.exists(jpath):
+                return folder
+        return self.path(name)
+
     def exists(self, name: str) -> bool:
-        """Whether the table's folder holds any data, with or without a marker of success."""
-        return any("=" in n or not n.startswith(("_", ".")) for n in self._entries(name))
+        """Whether the table holds any data, with or without Spark's marker of success."""
+        return any("=" in n or not n.startswith(("_", ".", VERSION)) for n in self._entries(self.current(name)))
+
+    def bucket_names(self, name: str) -> list[str]:
+        """Names of the buckets that hold rows."""
+        start = f"{BUCKET_COLUMN}="
+        return [n.removeprefix(start) for n in self._entries(self.current(name)) if n.startswith(start)]
 
     def buckets(self, name: str) -> int | None:
         """Number of buckets that the table was written with; None without any."""
-        numbers = {int(n.rpartition("-of-")[2]) for n in self._entries(name) if n.startswith(f"{BUCKET_COLUMN}=")}
+        numbers = {int(n.rpartition("-of-")[2]) for n in self.bucket_names(name)}
         if len(numbers) > 1:
             raise ValueError(f"{self.path(name)} mixes tables of {sorted(numbers)} buckets")
         return next(iter(numbers), None)
@@ -73,38 +99,47 @@ class TableStore:
             if schema is None:
                 raise FileNotFoundError(self.path(name))
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.current(name))
         return df.drop(BUCKET_COLUMN) if BUCKET_COLUMN in df.columns else df
 
     def read_bucketed(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.current(name))
 
-    def _write(self, df: DataFrame, name: str, mode: str, partition_by: Sequence[str] = (),
+    def _write(self, df: DataFrame, name: str, folder: str, mode: str, partition_by: Sequence[str] = (),
                replace: str = "static") -> int:
-        """Write and return the number of rows written (counted during the write)."""
+        """Write to ``folder`` and return the number of rows written (counted during the write)."""
         seen = Observation(f"rows_{name}_{mode}")
         if partition_by:  # few files for each partition, and large ones split
             df = df.hint("rebalance", *partition_by)
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", replace)
-        writer.parquet(self.path(name))
+        writer.parquet(folder)
         return int(seen.get["rows"])
 
+    def _replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
+        """Write ``df`` as the next version of the table, and make it the current one in one step."""
+        newest = max((n for n in self._entries(self.path(name)) if n.startswith(VERSION)), default=f"{VERSION}0-")
+        number = int(newest.removeprefix(VERSION).partition("-")[0]) + 1
+        folder = f"{self.path(name)}/{VERSION}{number:08d}-{uuid.uuid4().hex[:8]}"
+        rows = self._write(df, name, folder, "errorifexists", partition_by)
+        marker, fs = self._hadoop(f"{folder}/{COMPLETE}")
+        fs.create(marker).close()
+        return rows
+
     def overwrite(self, name: str, df: DataFrame) -> int:
-        return self._write(df, name, "overwrite")
+        return self._replace(df, name)
 
     def append(self, name: str, df: DataFrame) -> int:
-        return self._write(df, name, "append")
+        return self._write(df, name, self.current(name), "append") if self.exists(name) else self._replace(df, name)
 
     def overwrite_bucketed(self, name: str, df: DataFrame, keys: Sequence[str], buckets: int | None = None) -> int:
         """Replace the whole table, partitioned by the hash bucket of ``keys``; their number follows its size."""
-        return self._write(df.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets or buckets_for(df))), name,
-                           "overwrite", [BUCKET_COLUMN])
+        return self._replace(df.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets or buckets_for(df))), name, [BUCKET_COLUMN])
 
     def overwrite_bucketed_as_is(self, name: str, df: DataFrame) -> int:
         """Replace the whole table with ``df``, which already carries ``_bucket``."""
-        return self._write(df, name, "overwrite", [BUCKET_COLUMN])
+        return self._replace(df, name, [BUCKET_COLUMN])
 
     def replace_buckets(self, name: str, df: DataFrame) -> int:
         """Replace only the buckets present in ``df`` (which carries ``_bucket``).
@@ -114,4 +149,4 @@ class TableStore:
         to the shared checkpoint folder first, which also cuts the lineage.
         """
         checkpoint_dir(self.spark)
-        return self._write(df.checkpoint(eager=True), name, "overwrite", [BUCKET_COLUMN], "dynamic")
+        return self._write(df.checkpoint(eager=True), name, self.current(name), "overwrite", [BUCKET_COLUMN], "dynamic")

@@ -19,6 +19,12 @@ def planned_size(df: DataFrame) -> int:
     return int(str(stats.sizeInBytes()))
 
 
+def source_size(df: DataFrame) -> int:
+    """Planned size in bytes of all that ``df`` reads. Unlike that of a result, it isn't multiplied by joins."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """``df`` marked for broadcast when its planned size is at most ``limit``.
 

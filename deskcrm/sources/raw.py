@@ -19,6 +19,25 @@ def read_raw(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(table_path(base_dir, table))
 
 
+class CatalogTables:
+    """The raw extracts of a database of the session's catalog, with the same interface as ``RawTables``.
+
+    ``CatalogTables(spark, "raw").tickets`` reads ``raw.tickets``, by the names of its declared columns.
+    """
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark = configure(spark, RESULT_CONF)
+        self.database = database
+
+    def __getattr__(self, table: str) -> DataFrame:
+        if table.startswith("_") or table not in DDL:
+            raise AttributeError(table)
+        return self.read(table)
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.table(f"`{self.database}`.`{table}`").select(*schema_of(table).names)
+
+
 class RawTables:
     """The raw extracts under one folder, read lazily by attribute name.
 

@@ -105,7 +105,7 @@ def csat_daily_stream(ratings: DataFrame, store: TableStore, checkpoint: str,
             return
         rows = store.read_bucketed("rating_latest").filter(F.col(BUCKET_COLUMN).isin(touched))
         partials = _daily_counts(rows, BUCKET_COLUMN)
-        if store.exists("csat_daily_partials"):
+        if store.exists("csat_daily_partials") and store.buckets("csat_daily_partials") == store.buckets("rating_latest"):
             store.replace_buckets("csat_daily_partials", partials)
         else:
             store.overwrite_bucketed_as_is("csat_daily_partials", partials)
