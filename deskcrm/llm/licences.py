@@ -29,11 +29,19 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-names-2": "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-author": "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.",
     "cc-by-nc-short": "Licensed under CC BY-NC 4.0.",
     "cc-by-short": "Licensed under CC BY 4.0.",
     "cc-by-sa-short": "Licensed under CC BY-SA 4.0.",
     "cc-by-long": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "reserved": "All rights reserved.",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "apache-title-2": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "cc-by-title": "Creative Commons Attribution 4.0 International Public License",
     "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "isc-grant-2": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
@@ -50,6 +58,9 @@ RULES = (
     ("Apache-2.0", ("apache-short",)), ("Apache-2.0", ("apache-grant", "apache-condition")),
     ("GPL-3.0-only", ("gpl3-short",)),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")), ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names-2")), ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-author")),
+    ("GPL-2.0-only", ("gpl2-title",)), ("GPL-3.0-only", ("gpl3-title",)), ("AGPL-3.0-only", ("agpl3-title",)),
+    ("Apache-2.0", ("apache-title",)), ("Apache-2.0", ("apache-title-2",)), ("CC-BY-4.0", ("cc-by-title",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-short",)), ("CC-BY-4.0", ("cc-by-short",)), ("CC-BY-4.0", ("cc-by-long",)), ("CC-BY-SA-4.0", ("cc-by-sa-short",)),
     ("proprietary", ("reserved",)),
     ("LGPL-3.0-only", ("lgpl3-title",)), ("ISC", ("isc-grant",)), ("ISC", ("isc-grant-2",)), ("0BSD", ("0bsd-grant",)),
@@ -80,10 +91,14 @@ SENTENCE_END = (r"(?<=[.;:!?])(?<! v\.)(?<!(?i:foundation);)(?<!(?i:identifier):
                 r"|(?<=:)[^\S\n]*\n\s*|\n\s*\n")
 # Signs of comments, lists and frames before the words of a line.
 LINE_SIGNS = r"(?m)^[^\p{L}\p{N}\n]+"
-# What a short statement begins with, in normalised words, up to the names of licences.
-_BEFORE = r"(?:(?!(?:not|no|none|never|neither|nothing|if|unless|whether|formerly|previously|once|was|were)\b)[a-z0-9]+ ){0,16}?"
+# Holders put their own name into this sentence.
+NAMED_HOLDER, ANY_HOLDER = r"^neither the name of .+? nor the names of (?:its|their|the) contributors", "neither the name of the copyright holder nor the names of its contributors"
+# What a short statement begins with, in normalised words, up to the names of licences. Any text may
+# stand before it, but the last 16 words must not deny it.
+_AFFIRMED = r"(?:(?!(?:not|no|none|never|neither|nothing|if|unless|whether|formerly|previously|once|was|were)\b)[a-z0-9]+ )"
+_BEFORE = rf"(?:{_AFFIRMED}{{0,16}}?|.*? {_AFFIRMED}{{16}})"
 STATES = (rf"^(?:{_BEFORE}(?:(?:(?:re)?licen[sc]ed|released|distributed|available|published|provided|shared|offered|sourced|modify it|licen[sc]es this [a-z]+) (?:to you )?under|(?:covered|governed) by|subject to) "
-          rf"|{_BEFORE}(?:is|are) (?=(?:[a-z0-9]+ ){{1,8}}licen[sc]ed$)|(?:[a-z0-9]+ ){{0,16}}?spdx license identifier |licen[sc]e |(?=(?:[a-z0-9]+ ){{1,8}}licen[sc]e\b))"
+          rf"|{_BEFORE}(?:is|are) (?=(?:[a-z0-9]+ ){{1,8}}licen[sc]ed$)|(?:.*? )??spdx license identifier |licen[sc]e |(?=(?:[a-z0-9]+ ){{1,8}}licen[sc]e\b))"
           r"(?:(?:either|both|of|an?|the|terms|and conditions|conditions|following) )*+")
 # Words that a short statement has at least one of.
 STATING = r"(?i)\b(?:under|licen[sc]e|licen[sc]ed|governed|covered|subject|SPDX)\b"
@@ -138,14 +153,14 @@ def find_licences(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str
     identifiers = F.create_map(*[x for part, name in known.items() for x in (F.lit(part), F.array(F.lit(name)))])
     licence_of = F.create_map(*[F.lit(x) for licence, ways in names.items() for way in ways for x in (way, licence)])
     words = sorted({part.split()[0] for part in known})
-    longest = 2 * max(map(len, known))
     opening = rf"(?i)^[^a-z0-9]*({'|'.join(words)})(?![a-z0-9])"
 
     def said(parts: Column) -> Column:
         """Identifiers of those parts that are known."""
-        likely = F.filter(parts, lambda s: (F.length(s) <= longest) & (s.rlike(opening) | s.rlike(STATING)))
+        likely = F.filter(parts, lambda s: s.rlike(opening) | s.rlike(STATING))
         named = lambda s: F.array_compact(F.transform(stated_names(s), lambda n: F.try_element_at(licence_of, n)))
-        return F.flatten(F.transform(likely, lambda s: F.coalesce(F.try_element_at(identifiers, normalised(s)), named(s))))
+        return F.flatten(F.transform(likely, lambda s: F.coalesce(
+            F.try_element_at(identifiers, F.regexp_replace(normalised(s), NAMED_HOLDER, ANY_HOLDER)), named(s))))
 
     def heard(part: Column) -> Column:
         """What the part says as a whole or, if that isn't known, what its lines say."""

@@ -139,3 +139,22 @@ STATEMENTS = {
 
 def test_short_statements_and_tags(spark):
     assert dict(zip(STATEMENTS, licences_of(spark, list(STATEMENTS)), strict=True)) == STATEMENTS
+
+
+def test_statements_in_long_sentences(spark):
+    before = "Except where otherwise noted in the files themselves or in the notes that come with them all of the source code here "
+    texts = [f"This project is licensed under the MIT License which {'is a short one ' * tail}" for tail in (1, 200)]
+    texts += [before * times + "is licensed under the MIT License." for times in (1, 30)]
+    texts += ["It was not so long ago. " + "words " * 40_000 + "and is not licensed under the MIT License"]
+    assert licences_of(spark, texts) == ["MIT"] * 4 + [""]
+
+
+def test_names_of_holders_and_titles(spark):
+    third = BSD3.removeprefix(BSD2)
+    names = ["Acme Inc. nor the names of its", "the University of Tea nor the names of its", "Acme nor the names of their"]
+    texts = [BSD2 + third.replace("the copyright holder nor the names of its", name) for name in names]
+    texts += [f"{BSD2}\n\n3. {SENTENCES['bsd-author']}"]
+    titles = {"GPL-3.0-only": "          GNU GENERAL PUBLIC LICENSE\n             Version 3, 29 June 2007\n\n Copyright",
+              "Apache-2.0": "       Apache License\n     Version 2.0, January 2004\n   http://www.apache.org/licenses/\n\n TERMS",
+              "CC-BY-4.0": "Attribution 4.0 International\n\n=====\n\nCreative Commons Attribution 4.0 International Public\nLicense\n\nBy exercising"}
+    assert licences_of(spark, texts + list(titles.values())) == ["BSD-3-Clause"] * 4 + list(titles)
