@@ -28,6 +28,7 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*
                     r"""|<title(?=[\s/>])[^>]*>(?:(?:(?!</?(?:head|body)[\s/>]|<title[\s/>]).)*?</title\s*>|[^<]*)"""
                     r"""|<(script|style|noscript|template|textarea|select|svg|iframe|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
                     r"""|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.I | re.S)
+NO_TAG = re.compile(r"<(?!!--|(?:script|style|noscript|template|textarea|select|svg|iframe|object)[\s/])", re.I)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORDS = re.compile(r"[a-z]+")
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -49,22 +50,26 @@ class Page:
 
 
 def parse(source: str) -> Page:
+    """The elements of a page, in time linear in its length, however broken its markup is."""
     page, open_, block, at = Page(), [0], 0, 0
+    depths: defaultdict[str, list[int]] = defaultdict(list)  # of open elements, by name
+    holding: list[int] = []  # of those in KEEPS_OPEN
+    # Nothing after the last ">" is a tag; there, only comments and the like are more than text.
+    last = source.rfind(">") + 1
+    source = source[:last] + NO_TAG.sub("&lt;", source[last:])
 
     def close(depth: int) -> None:
-        for e in open_[depth:]:
+        for e in reversed(open_[depth:]):
             page.ends[e] = len(page.tags)
+            depths[page.tags[e]].pop()
+            if page.tags[e] in KEEPS_OPEN:
+                holding.pop()
         del open_[depth:]
 
-    def last_open(tags: set[str] | frozenset[str], limits: frozenset[str]) -> int:
-        """Depth of the innermost open element of these names, not looking beyond ``limits``; else 0."""
-        for depth in range(len(open_) - 1, 0, -1):
-            tag = page.tags[open_[depth]]
-            if tag in tags:
-                return depth
-            if tag in limits:
-                return 0
-        return 0
+    def last_open(tags: set[str] | frozenset[str], limited: bool) -> int:
+        """Depth of the innermost open element of these names, if ``limited`` not beyond one of KEEPS_OPEN; else 0."""
+        depth = max((depths[t][-1] for t in tags if depths[t]), default=0)
+        return 0 if limited and holding and holding[-1] > depth else depth
 
     for m in MARKUP.finditer(source):
         if m.start() > at:
@@ -79,20 +84,24 @@ def parse(source: str) -> Page:
         if tag == "br":
             page.texts.append((open_[-1], block, " "))
         elif m[2]:
-            if depth := last_open({tag}, frozenset() if tag in KEEPS_OPEN else KEEPS_OPEN):
+            if depth := last_open({tag}, tag not in KEEPS_OPEN):
                 close(depth)
         elif tag not in EMPTY:
             ended = ENDS_OPEN.get(tag, set() if tag in INLINE else {"p"})
-            if depth := last_open(ended, KEEPS_OPEN):
+            if depth := last_open(ended, True):
                 close(depth)
             page.parents.append(open_[-1])
+            depths[tag].append(len(open_))
+            if tag in KEEPS_OPEN:
+                holding.append(len(open_))
             open_.append(len(page.tags))
             page.tags.append(tag)
             page.names.append(m[4])
             page.ends.append(0)
     if at < len(source):
         page.texts.append((open_[-1], block, source[at:]))
-    close(0)
+    close(1)
+    page.ends[0] = len(page.tags)
     return page
 
 

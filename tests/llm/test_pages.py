@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from deskcrm.llm import pages
@@ -52,3 +54,11 @@ def test_odd_pages(spark, model):
     assert found.columns == ["page_id", "url", "text"] and found.count() == len(rows)
     assert found.filter("page_id < 2 and text != ''").count() == 0
     assert pages.main_text(web.limit(0), model).count() == 0
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<b>", "<i><table><b></i>", "<p><b></i>", "</i><b>"])
+def test_long_broken_pages_take_linear_time(model, broken):
+    start = time.perf_counter()
+    pages.parse(broken * (1_000_000 // len(broken)))
+    assert time.perf_counter() - start < 20
+    assert pages.parse("x <a b <!-- c").texts[0][2] == "x &lt;a b "
