@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import base64
 import heapq
-import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -77,9 +77,16 @@ def _functions() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 
 @cache
 def _classes() -> np.ndarray:
-    """LETTER, NUMBER, SYMBOL or BLANK by code point."""
-    groups = {"L": LETTER, "N": NUMBER}
-    found = np.fromiter((groups.get(unicodedata.category(chr(i))[0], SYMBOL) for i in range(0x110000)), np.uint8, 0x110000)
+    """LETTER, NUMBER, SYMBOL or BLANK by code point.
+
+    Letters and numbers are those of the tiktoken library, whose tables may be newer than Python's.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    found = np.full(0x110000, SYMBOL, np.uint8)
+    for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER)):
+        coder = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
+        matched = bytes(coder.encode_ordinary(every)).decode()
+        found[np.frombuffer(matched.encode("utf-32-le"), np.uint32)] = kind
     found[WHITE_SPACE] = BLANK
     return found
 

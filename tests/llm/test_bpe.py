@@ -61,3 +61,13 @@ def test_digests(spark, sf0001):
     assert rows.columns[:4] == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
     texts = read_table(spark, sf0001, "documents").selectExpr("doc_id", "sha2(coalesce(text, ''), 256) as h")
     assert rows.join(texts, "doc_id").filter("h != decoded_sha256").count() == 0
+
+
+def test_every_code_point(ranks, expected):
+    """Each character after a letter and before one, a number and a space; also letters new to Unicode."""
+    texts = [f"a{chr(i)}뇁 {chr(i)}1{chr(i)} " for i in range(0x30000) if not 0xD800 <= i < 0xE000]
+    cached = bpe.pieces_of(ranks)
+    for first in range(0, len(texts), 5_000):
+        some = texts[first:first + 5_000]
+        for text, ids in zip(some, bpe.encode_texts(some, cached)[0], strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == expected(text), repr(text)
