@@ -1,7 +1,7 @@
 """Phrases whose words stand together more often than chance, mined from the whole corpus.
 
-Words get 64-bit values, and a prefix polynomial over them (Rabin-Karp) gives the fingerprint of
-every phrase of every length in a few array operations. What travels is fingerprints with counts:
+A prefix polynomial over the bytes of a block of texts (Rabin-Karp) gives each word a 64-bit value, and
+one over those gives the fingerprint of every phrase of every length, in a few array operations. What travels is fingerprints with counts:
 
 1. Words and pairs are counted by fingerprint.
 2. So are longer phrases, but only those whose pairs are all frequent; no other can be.
@@ -15,7 +15,8 @@ phrases than needed are counted, and none is lost.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import count
+from functools import cached_property, lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,6 @@ _PLAIN = bytes.maketrans(_BREAKS + b"\t" + bytes(range(65, 91)), b"." * len(_BRE
 
 # Characters counted together before anything is sent on.
 BLOCK_CHARS = 3_000_000
-# Words whose values a worker remembers; it starts anew beyond that.
-CACHED_WORDS = 500_000
 # The bit array has 32 bits for each frequent fingerprint, and 64 MB at most.
 BITS_EACH, MOST_BITS = 32, 1 << 29
 
@@ -45,45 +44,52 @@ _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-class _Values(dict):
-    """64-bit values of words; breaks have the value 0."""
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base, and what undoes them."""
+    both = np.repeat(np.array([[_BASE], [_INVERSE]], np.uint64), n, axis=1)
+    np.multiply.accumulate(both, axis=1, out=both)
+    return both[0], both[1]
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = 0 if word == b"." else xxhash.xxh3_64_intdigest(word) | 1
-        return value
+
+def _windows(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Fingerprints of the stretches of ``values`` from ``starts`` to ``stops``, wherever they stand."""
+    powers, undo = _powers(1 << len(values).bit_length())
+    prefix = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:len(values)], out=prefix[1:])
+    found = (prefix[stops] - prefix[starts]) * undo[starts]
+    return (found ^ (found >> 32)) * np.uint64(0xD6E8FEB86659FD93) + (stops - starts).astype(np.uint64)
 
 
 class _Block:
     """The words of some texts in a row, with the fingerprints of their phrases."""
 
-    def __init__(self, texts: list[bytes], langs: list[str], values: _Values):
-        self.words: list[bytes] = []
-        ends = []
-        for text in texts:
-            self.words += text.translate(_PLAIN).replace(b".", b" . ").split()
-            self.words.append(b".")
-            ends.append(len(self.words))
-        self.ends = np.array(ends)
-        n = len(self.words)
-        numbers = np.fromiter(map(values.__getitem__, self.words), np.uint64, n)
+    def __init__(self, texts: list[bytes], langs: list[str]):
+        self.langs = langs
+        self.plain = b".".join([b"", *texts, b""]).translate(_PLAIN)
+        signs = np.frombuffer(self.plain, np.uint8)
+        breaks = signs == ord(".")
+        edges = np.flatnonzero(np.diff(breaks | (signs == ord(" ")))) + 1
+        starts = edges[::2]
+        self.values = _windows(signs, starts, edges[1::2])
+        self.values ^= self.values >> 29
+        piece = np.searchsorted(np.flatnonzero(breaks), starts)
+        last = np.flatnonzero(np.diff(piece, append=-1))
+        self.left = np.repeat(last + 1, np.diff(last, prepend=-1)) - np.arange(len(starts))  # words up to the next break
+        text_ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        self.ends = np.searchsorted(starts, text_ends)  # in words
         seeds = np.array([xxhash.xxh3_64_intdigest(lang.encode()) for lang in langs], np.uint64)
         self.seeds = np.repeat(seeds, np.diff(self.ends, prepend=0))
-        breaks = np.append(np.flatnonzero(numbers == 0), n)
-        self.left = np.repeat(breaks, np.diff(breaks, prepend=-1))[:n] - np.arange(n)  # words up to the next break
-        powers = np.full(n, _BASE, np.uint64)
-        np.multiply.accumulate(powers, out=powers)
-        self.prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(numbers * powers, dtype=np.uint64)])
-        self.undo = np.full(n, _INVERSE, np.uint64)
-        np.multiply.accumulate(self.undo, out=self.undo)
+
+    @cached_property
+    def words(self) -> list[bytes]:
+        return self.plain.replace(b".", b" ").split()
 
     def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Where phrases of ``length`` words begin, and their fingerprints."""
         at = np.flatnonzero(self.left >= length)
-        value = (self.prefix[at + length] - self.prefix[at]) * self.undo[at]
-        value = (value ^ (value >> 32)) * np.uint64(0xD6E8FEB86659FD93) + self.seeds[at] * np.uint64(2 * length + 1)
-        return at, value ^ (value >> 32)
+        prints = _windows(self.values, at, at + length) + self.seeds[at]
+        return at, prints ^ (prints >> 32)
 
 
 class _Frequent:
@@ -114,7 +120,7 @@ def _count_prints(block: _Block, lengths: list[int], pairs: _Frequent | None) ->
     found = []
     if pairs:
         at, prints = block.phrases(2)
-        rare = np.ones(len(block.words) + 1, np.int64)
+        rare = np.ones(len(block.values) + 1, np.int64)
         rare[at[pairs(prints)] + 1] = 0
         rare = np.cumsum(rare)  # pairs before each word that are rare
     for length in lengths:
@@ -123,14 +129,21 @@ def _count_prints(block: _Block, lengths: list[int], pairs: _Frequent | None) ->
     return np.unique(np.concatenate(found), return_counts=True)
 
 
-def _spell(block: _Block, frequent: _Frequent) -> Iterator[tuple[int, int, int]]:
-    """Start, length and count of each phrase of frequent fingerprint, where it first occurs in the block.
+def _spell(block: _Block, frequent: _Frequent) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """By length: where phrases of frequent fingerprint first occur in the block, and their counts.
 
     An occurrence whose words differ from the first one's of equal fingerprint is given by itself.
     """
-    known: dict[bytes, int] = {}
-    words = np.fromiter(map(known.setdefault, block.words, count()), np.int64, len(block.words))
-    for length in range(1, LONGEST_PHRASE + 1):
+    # Each word's number is where it first occurs in its language.
+    known: dict[str, dict[bytes, int]] = {lang: {} for lang in block.langs}
+    begins, place = [0, *block.ends.tolist()], count()
+    numbered = (map(known[lang].setdefault, block.words[a:b], place) for lang, a, b in zip(block.langs, begins, begins[1:], strict=False))
+    words = np.fromiter(chain.from_iterable(numbered), np.int64, len(block.words))
+    at, prints = block.phrases(1)
+    counts = np.bincount(words[at[frequent(prints)]], minlength=1)
+    first = np.flatnonzero(counts)
+    yield first, 1, counts[first]
+    for length in range(2, LONGEST_PHRASE + 1):
         at, prints = block.phrases(length)
         hit = frequent(prints)
         at = at[hit]
@@ -139,19 +152,18 @@ def _spell(block: _Block, frequent: _Frequent) -> Iterator[tuple[int, int, int]]
         same = np.ones(len(at), bool)
         for j in range(length):
             same &= words[at + j] == words[first[which] + j]
-        yield from zip(first.tolist(), [length] * len(first), np.bincount(which[same], minlength=len(first)).tolist(), strict=True)
-        yield from ((i, length, 1) for i in at[~same].tolist())
+        yield first, length, np.bincount(which[same], minlength=len(first))
+        yield at[~same], length, np.ones(np.count_nonzero(~same), np.int64)
 
 
 def _scan(docs: DataFrame, make: Callable[[_Block, pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = _Values()
         for batch in slices(batches, 1_000):
             first = 0
             for texts in blocks(batch.column("text").to_pylist(), BLOCK_CHARS):
                 rows = batch.slice(first, len(texts))
                 first += len(texts)
-                yield make(_Block(texts, rows.column("lang").to_pylist(), values), rows)
+                yield make(_Block(texts, rows.column("lang").to_pylist()), rows)
 
     return docs.mapInArrow(run, schema)
 
@@ -164,7 +176,8 @@ def _prints(docs: DataFrame, lengths: list[int], least: int, pairs: np.ndarray |
         prints, counts = _count_prints(block, lengths, sent and _Frequent(sent.value))
         return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], ["print", "n"])
 
-    counted = _scan(docs, make, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
+    # Blocks are counted in themselves, and most fingerprints are rare: counting them again before the shuffle saves nothing.
+    counted = _scan(docs, make, "print long, n long").repartition("print").groupBy("print").agg(F.sum("n").alias("n"))
     return settle(counted.filter(F.col("n") >= least).select("print"), "phrases")
 
 
@@ -172,8 +185,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """Words and phrases of up to LONGEST_PHRASE words with ``least`` occurrences or more in their language.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``. Returns lang, phrase, length, n and
-    ``example``: the smallest document with it and the number of its first word there. The row
-    of length 0 counts all words of the language. A null language is NO_LANGUAGE, a null text empty.
+    ``example``, the id of a document with it. The row of length 0 counts all words of the language. A null language is NO_LANGUAGE, a null text empty.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
                        F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
@@ -182,20 +194,21 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(_bit_array(short.union(long)))
 
     def make(block: _Block, rows: pa.RecordBatch) -> pa.RecordBatch:
-        found = np.array(list(_spell(block, _Frequent(sent.value))), np.int64).reshape(-1, 3)
-        begins = np.concatenate([[0], block.ends[:-1]])
-        before = np.concatenate([[0], np.cumsum(block.left > 0)])
-        found = np.concatenate([found, np.stack([begins, 0 * begins, before[block.ends] - before[begins]], 1)])
-        row = np.searchsorted(block.ends, found[:, 0], "right")
-        phrases = [b" ".join(block.words[i:i + length]) for i, length, _ in found.tolist()]
+        texts = len(block.ends)
+        of_text, counts, lengths, phrases = [np.arange(texts)], [np.diff(block.ends, prepend=0)], [np.zeros(texts, np.int64)], [b""] * texts
+        for at, length, n in _spell(block, _Frequent(sent.value)):
+            of_text.append(np.searchsorted(block.ends, at, "right"))
+            counts.append(n)
+            lengths.append(np.full(len(at), length))
+            phrases += [b" ".join(block.words[i:i + length]) for i in at.tolist()]
+        row = pa.array(np.concatenate(of_text))
         return pa.RecordBatch.from_arrays(
-            [rows.column("lang").take(pa.array(row)), pa.array(phrases, pa.binary()), pa.array(found[:, 1]), pa.array(found[:, 2]),
-             rows.column("doc_id").take(pa.array(row)), pa.array(before[found[:, 0]] - before[begins[row]])],
-            ["lang", "phrase", "length", "n", "doc_id", "word"])
+            [rows.column("lang").take(row), pa.array(phrases, pa.binary()), pa.array(np.concatenate(lengths)),
+             pa.array(np.concatenate(counts)), rows.column("doc_id").take(row)], ["lang", "phrase", "length", "n", "doc_id"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    spelled = _scan(docs, make, f"lang string, phrase binary, length long, n long, doc_id {key}, word long")
-    counted = spelled.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "word")).alias("example"))
+    spelled = _scan(docs, make, f"lang string, phrase binary, length long, n long, doc_id {key}")
+    counted = spelled.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"), F.min("doc_id").alias("example"))
     return counted.filter((F.col("n") >= least) | (F.col("length") == 0)).withColumn("phrase", F.col("phrase").cast("string"))
 
 

@@ -45,7 +45,7 @@ def test_collocations_equal_plain_counts(spark):
     found: dict[str, list[tuple]] = {}
     for r in sorted(c.collocations(docs.repartition(3), 4, 15).collect(), key=lambda r: (r["lang"], r["rank"])):
         found.setdefault(r["lang"], []).append((r["score"], r["a"], r["phrase"], r["l"], r["r"], r["n"]))
-        text = next(t for i, t, _ in rows if i == r["example"]["doc_id"])
+        text = next(t for i, t, _ in rows if i == r["example"])
         said = re.sub(r"[.,;:!?\s]+", " ", text.replace("\t", " ")).split(" ")
         assert r["phrase"].split(" ")[0] in {w.lower() if w.isascii() else w for w in said}
     assert found == plain(rows, 4, 15)
@@ -54,18 +54,20 @@ def test_collocations_equal_plain_counts(spark):
 
 def test_phrases_of_equal_fingerprint_keep_their_own_counts():
     rows = made_up(random.Random(4))
-    block = c._Block([(t or "").encode() for _, t, _ in rows], ["en"] * len(rows), c._Values())
+    block = c._Block([(t or "").encode() for _, t, _ in rows], [lang or "und" for *_, lang in rows])
+    lang_at = np.repeat(block.langs, np.diff(block.ends, prepend=0)).tolist()
     expected = Counter()
     for length in range(1, 6):
-        expected.update(tuple(block.words[i:i + length]) for i in block.phrases(length)[0].tolist())
+        expected.update((lang_at[i], *block.words[i:i + length]) for i in block.phrases(length)[0].tolist())
     exact = block.phrases
 
     def few(length: int):
         at, prints = exact(length)
-        return at, prints & np.uint64(7)
+        return at, (prints & np.uint64(7)) + block.seeds[at]
 
     block.phrases = few
     found = Counter()
-    for i, length, n in c._spell(block, lambda prints: np.ones(len(prints), bool)):
-        found[tuple(block.words[i:i + length])] += n
+    for at, length, counts in c._spell(block, lambda prints: np.ones(len(prints), bool)):
+        for i, n in zip(at.tolist(), counts.tolist(), strict=True):
+            found[lang_at[i], *block.words[i:i + length]] += n
     assert found == expected
