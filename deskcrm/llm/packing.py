@@ -10,6 +10,8 @@ a monotone queue keeps: the work is linear in the number of places where a cut m
 from __future__ import annotations
 
 import base64
+import sys
+from array import array
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -35,7 +37,8 @@ END_OF_DOCUMENT = 0
 
 # Tokens that are cut into windows at once. The last window stays open for what comes next.
 STREAM_TOKENS = 400_000
-CACHED_CHUNKS = 500_000
+# About 300 MB for a worker; it starts anew beyond that.
+CACHED_CHUNKS = 1_500_000
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -50,6 +53,7 @@ class Tokens(dict):
     def __init__(self, table: bytes):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, table.splitlines())}
         self.coder = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.marks = {mark: self.plain(mark) for mark in ",."}
         size = max(ranks.values()) + 1
         self.stops, self.lines, self.blanks = np.zeros((3, size), bool)
         for token, i in ranks.items():
@@ -58,18 +62,26 @@ class Tokens(dict):
             self.blanks[i] = token[:1].isspace()
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.coder.encode_ordinary(text), "<u4").tobytes()
+        ids = array("I", self.coder.encode_ordinary(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
     def __missing__(self, chunk: str) -> bytes | None:
         if len(self) >= CACHED_CHUNKS:
             self.clear()
-        # White space in a row is encoded together.
-        ids = self[chunk] = None if not chunk or chunk[0].isspace() else self.plain(" " + chunk)
+        if not chunk or chunk[0].isspace():
+            ids = None  # white space in a row is encoded together
+        elif chunk[-1] in ",." and chunk[:-1].isalpha():
+            ids = self[chunk[:-1]] + self.marks[chunk[-1]]
+        else:
+            ids = self.plain(" " + chunk)
+        self[chunk] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        parts = [self[chunk] for chunk in rest]
+        parts = list(map(self.__getitem__, rest))
         return self.plain(text) if None in parts else self.plain(first) + b"".join(parts)
 
     def cuts(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,23 +111,32 @@ def best_windows(at: Sequence[int], cost: Sequence[int], size: int, closed: bool
     is still growing: it isn't padded, and its end isn't returned.
     """
     least, before = [0] * len(at), [0] * len(at)
-    index = {p: i for i, p in enumerate(at)}
-    queue = deque([0])  # starts of windows, by place and by least[i] + at[i]
+    places = np.array(at)
+    shorter: dict[int, list[int]] = {}  # starts of the windows of a short length that end at a place
+    for short in SHORT_SEQUENCES:
+        starts = np.searchsorted(places, places - short)
+        for j in np.flatnonzero(places[starts] == places - short).tolist():
+            shorter.setdefault(j, []).append(int(starts[j]))
+    # Starts of windows that may still be best, and the costs at them, which only grow along the queue.
+    queue, costs = deque([0]), deque([0])
     for j in range(1, len(at)):
         p = at[j]
         while at[queue[0]] < p - size:
             queue.popleft()
-        start = queue[0]
-        total = least[start] + at[start] + size - p
-        for short in SHORT_SEQUENCES:
-            i = index.get(p - short)
-            if i is not None and least[i] < total:
-                start, total = i, least[i]
+            costs.popleft()
+        start, total = queue[0], costs[0] + size - p
+        if j in shorter:
+            for i in shorter[j]:
+                if least[i] < total:
+                    start, total = i, least[i]
         total += cost[j]
         least[j], before[j] = total, start
-        while queue and least[queue[-1]] + at[queue[-1]] >= total + p:
+        total += p
+        while costs and costs[-1] >= total:
             queue.pop()
+            costs.pop()
         queue.append(j)
+        costs.append(total)
     last = len(at) - 1
     if not closed:
         last = min((i for i in range(len(at)) if at[i] >= at[-1] - size), key=least.__getitem__)
