@@ -30,7 +30,7 @@ SEQUENCE_TOKENS = 1024
 # What a cut costs, in tokens of padding.
 SENTENCE_CUT, INNER_CUT = 2, 16
 # Stretches without an end of a sentence may be cut every so many tokens.
-LONG_STRETCH, INNER_STEP = 64, 8
+LONG_STRETCH, INNER_STEP = 64, 16
 # A sequence may also have one of these lengths without padding; still shorter ones would be crumbs.
 SHORT_SEQUENCES = (512, 256, 128)
 END_OF_DOCUMENT = 0
@@ -40,6 +40,9 @@ STREAM_TOKENS = 400_000
 # About 300 MB for a worker; it starts anew beyond that.
 CACHED_CHUNKS = 1_500_000
 
+# Stands for white space that is encoded with what is around it; no token has this id.
+UNKNOWN = b"\xff" * 4
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -67,11 +70,11 @@ class Tokens(dict):
             ids.byteswap()
         return ids.tobytes()
 
-    def __missing__(self, chunk: str) -> bytes | None:
+    def __missing__(self, chunk: str) -> bytes:
         if len(self) >= CACHED_CHUNKS:
             self.clear()
         if not chunk or chunk[0].isspace():
-            ids = None  # white space in a row is encoded together
+            ids = UNKNOWN
         elif chunk[-1] in ",." and chunk[:-1].isalpha():
             ids = self[chunk[:-1]] + self.marks[chunk[-1]]
         else:
@@ -81,22 +84,20 @@ class Tokens(dict):
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        parts = list(map(self.__getitem__, rest))
-        return self.plain(text) if None in parts else self.plain(first) + b"".join(parts)
+        ids = b"".join(map(self.__getitem__, rest))
+        return self.plain(text) if UNKNOWN in ids else self.plain(first) + ids
 
     def cuts(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where ``ids`` may be cut and what that costs; documents stop at ``ends``."""
-        sentence = self.lines[ids[:-1]] | self.stops[ids[:-1]] & self.blanks[ids[1:]]
-        at = np.union1d(np.flatnonzero(sentence) + 1, np.append(ends, 0))
-        gaps = np.diff(at)
-        long = np.flatnonzero(gaps > LONG_STRETCH)
-        inner = [np.arange(a + INNER_STEP, b, INNER_STEP) for a, b in zip(at[long].tolist(), at[long + 1].tolist(), strict=True)]
-        inner = np.concatenate([np.empty(0, np.int64), *inner])
-        every = np.union1d(at, inner)
-        cost = np.full(len(every), SENTENCE_CUT)
-        cost[np.isin(every, inner, assume_unique=True)] = INNER_CUT
-        cost[np.isin(every, ends, assume_unique=False)] = 0
-        return every, cost
+        fee = np.full(len(ids) + 1, -1, np.int8)
+        fee[1:-1][self.lines[ids[:-1]] | self.stops[ids[:-1]] & self.blanks[ids[1:]]] = SENTENCE_CUT
+        fee[0] = fee[ends] = 0
+        at = np.flatnonzero(fee >= 0)
+        long = np.flatnonzero(np.diff(at) > LONG_STRETCH)
+        for a, b in zip(at[long].tolist(), at[long + 1].tolist(), strict=True):
+            fee[a + INNER_STEP:b:INNER_STEP] = INNER_CUT
+        at = np.flatnonzero(fee >= 0)
+        return at, fee[at]
 
 
 @lru_cache(maxsize=1)
@@ -117,26 +118,24 @@ def best_windows(at: Sequence[int], cost: Sequence[int], size: int, closed: bool
         starts = np.searchsorted(places, places - short)
         for j in np.flatnonzero(places[starts] == places - short).tolist():
             shorter.setdefault(j, []).append(int(starts[j]))
-    # Starts of windows that may still be best, and the costs at them, which only grow along the queue.
-    queue, costs = deque([0]), deque([0])
+    # Starts of windows that may still be best; their costs, least + at, only grow along the queue.
+    queue, costs = deque([0]), [0] * len(at)
     for j in range(1, len(at)):
         p = at[j]
         while at[queue[0]] < p - size:
             queue.popleft()
-            costs.popleft()
-        start, total = queue[0], costs[0] + size - p
+        start = queue[0]
+        total = costs[start] + size - p
         if j in shorter:
             for i in shorter[j]:
                 if least[i] < total:
                     start, total = i, least[i]
         total += cost[j]
         least[j], before[j] = total, start
-        total += p
-        while costs and costs[-1] >= total:
+        costs[j] = total = total + p
+        while queue and costs[queue[-1]] >= total:
             queue.pop()
-            costs.pop()
         queue.append(j)
-        costs.append(total)
     last = len(at) - 1
     if not closed:
         last = min((i for i in range(len(at)) if at[i] >= at[-1] - size), key=least.__getitem__)
