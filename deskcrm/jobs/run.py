@@ -11,12 +11,15 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskcrm.jobs import crm as crm_jobs
 from deskcrm.jobs import desk as desk_jobs
+from deskcrm.jobs.erasure import erase_people
 from deskcrm.jobs.loads import validate_extracts
 from deskcrm.jobs.publish import ensure_database, publish
 from deskcrm.jobs.tables import TableStore
+from deskcrm.plans import desk
 from deskcrm.plans.catalog import DEFAULT_AS_OF, DESK_REFRESH_ORDER
 from deskcrm.session import scratch_dir
 from deskcrm.sources.raw import RawTables
@@ -59,3 +62,12 @@ def desk_catalog_publish(spark: SparkSession, source_dir: str, target_dir: str |
     desk_jobs.bootstrap_load(raw, store)
     desk_jobs.full_refresh(raw, store, as_of)
     return publish(store, database, ["change_event", "audit", *DESK_REFRESH_ORDER])
+
+
+def personal_data_erasure(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                          people: DataFrame | None = None) -> DataFrame:
+    """Write copies of the raw desk tables without ``people`` (id), by default all suspended end users."""
+    raw = RawTables(spark, source_dir)
+    if people is None:
+        people = desk.desk_user(raw.users).filter((F.col("role") == F.lit("end-user")) & F.col("suspended")).select("id")
+    return erase_people(raw, people, store_for(spark, target_dir, "erasure"))

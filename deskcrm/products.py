@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskcrm.plans import accounts, analytics, crm, desk, models, reports, texts
+from deskcrm.plans import accounts, analytics, crm, desk, models, reports, support, texts
 from deskcrm.plans.catalog import DEFAULT_AS_OF, Products
 from deskcrm.sources.raw import RawTables
 
@@ -319,3 +319,18 @@ def csat_comment_themes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def similar_solved_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     return texts.similar_solved_tickets(_p(spark, source_dir)["ticket_latest"])
+
+
+def ticket_handover_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return support.ticket_handover_chains(RawTables(spark, source_dir).ticket_audits)
+
+
+def closed_deal_support_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    return support.closed_deal_support_history(
+        p["opportunity_fact"], p["org_account_mapping"], p["ticket_rows"],
+        desk.ticket_csat(p["satisfaction_rating"], p["ticket_summary"]))
+
+
+def organization_support_load_forecast(spark: SparkSession, source_dir: str, month: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return support.organization_support_load_forecast(_p(spark, source_dir)["ticket_rows"], month)
