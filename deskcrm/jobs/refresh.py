@@ -57,11 +57,10 @@ def affected_tickets(raw: RawTables, new: Mapping[str, Column]) -> DataFrame:
 def ticket_rows(raw: RawTables, ids: DataFrame) -> DataFrame:
     """Rows of the ticket table for the tickets ``ids``, from all their raw rows."""
     tickets, audits = _only(raw.tickets, ids, "id"), _only(raw.ticket_audits, ids, "ticket_id")
-    events, headers = desk.change_event(audits), desk.audit(audits)
     return desk.ticket(
         desk.ticket_latest(tickets.select(*desk.TICKET_COLUMNS)), desk.organization(raw.organizations), desk.desk_user(raw.users),
-        desk.ticket_data(tickets), desk.ticket_initial_priority(events, headers),
-        desk.ticket_metric(_only(raw.ticket_metrics, ids, "ticket_id")), desk.ticket_time_spent(events, headers))
+        desk.ticket_data(tickets), desk.ticket_metric(_only(raw.ticket_metrics, ids, "ticket_id")),
+        desk.ticket_audit_facts(desk.audit_events(audits), desk.audit(audits)))
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Instead of joining every event to every calendar day it could fall into (a range
 join that multiplies the data by the window length), events are first
 aggregated to one row per day (and group); that is the distributed step with
 map-side partial aggregation. What remains is at most one row per calendar day
-and group, on which a RANGE window computes the trailing sums.
+and group, on which a RANGE window computes the trailing sums. That small table
+is checkpointed, since it is used twice and the events should be read once.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskcrm.session import checkpoint_dir
+
 
 def trailing_daily_sums(events: DataFrame, date_col: str, measures: Sequence[str],
                         windows: Mapping[str, int], start: dt.date, end: dt.date,
@@ -28,8 +31,9 @@ def trailing_daily_sums(events: DataFrame, date_col: str, measures: Sequence[str
     the windows of early days.
     """
     groups = list(groups)
+    checkpoint_dir(events.sparkSession)
     daily = (events.groupBy(*groups, F.col(date_col).alias("date"))
-             .agg(*[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias("_events")))
+             .agg(*[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias("_events"))).checkpoint()
     span = windows[presence_window]
     # Every day that may see an event in its presence window, with zero measures.
     candidates = (daily.select(*groups, F.explode(F.sequence(

@@ -22,6 +22,9 @@ from deskcrm.sources.raw import RawTables
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 
 
+AUDIT_FACTS = "ticket_id bigint, time_spent bigint, initial_priority string"
+
+
 class Products:
     def __init__(self, raw: RawTables, as_of: dt.date = DEFAULT_AS_OF,
                  audit_mark=None):
@@ -30,6 +33,7 @@ class Products:
         self.as_of = as_of
         self.audit_mark = audit_mark
         self._built: dict[str, DataFrame] = {}
+        self._given: set[str] = set()
 
     @classmethod
     def over(cls, spark: SparkSession, source_dir: str, **kwargs) -> Products:
@@ -38,6 +42,11 @@ class Products:
     def use(self, name: str, df: DataFrame) -> None:
         """Make later products read ``df`` (e.g. a written table) as product ``name``."""
         self._built[name] = df
+        self._given.add(name)
+
+    def given(self, *names: str) -> bool:
+        """Whether ``use`` has named a frame for each of these products."""
+        return self._given.issuperset(names)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
@@ -48,6 +57,18 @@ class Products:
         return self._built[name]
 
 
+def _audit_facts(p: Products) -> DataFrame:
+    """From the tables of both products if they are written already, otherwise from the audits."""
+    if p.given("ticket_initial_priority", "ticket_time_spent"):
+        return p["ticket_initial_priority"].join(p["ticket_time_spent"], "ticket_id", "full")
+    events = p["change_event"] if p.given("change_event") else desk.audit_events(p.raw.ticket_audits, p.audit_mark)
+    return desk.ticket_audit_facts(events, p["audit"])
+
+
+def _ticket(p: Products, audit_facts: DataFrame) -> DataFrame:
+    return desk.ticket(p["ticket_rows"], p["organization"], p["desk_user"], p["ticket_data"], p["ticket_metric"], audit_facts)
+
+
 def _field(name: str) -> Callable[[Products], DataFrame]:
     return lambda p: desk.custom_field(p["ticket_data"], name)
 
@@ -72,9 +93,9 @@ BUILDERS: dict[str, Callable[[Products], DataFrame]] = {
     "satisfaction_rating": lambda p: desk.satisfaction_rating(p.raw.satisfaction_ratings),
     "ticket_rows": lambda p: desk.ticket_latest(p.raw.tickets.select(*desk.TICKET_COLUMNS)),
     "ticket_summary": lambda p: desk.ticket_summary(p["ticket_rows"], p["organization"], p["ticket_metric"]),
-    "ticket": lambda p: desk.ticket(
-        p["ticket_rows"], p["organization"], p["desk_user"], p["ticket_data"],
-        p["ticket_initial_priority"], p["ticket_metric"], p["ticket_time_spent"]),
+    "ticket": lambda p: _ticket(p, _audit_facts(p)),
+    # For reports that use nothing of the audits: both of their columns are as for tickets without any.
+    "ticket_without_audits": lambda p: _ticket(p, p.spark.createDataFrame([], AUDIT_FACTS)),
     "ticket_csat": lambda p: desk.ticket_csat(p["satisfaction_rating"], p["ticket"]),
     "csat_trend": lambda p: desk.csat_trend(p["ticket_csat"], p.as_of),
     "csat_trend_by_type": lambda p: desk.csat_trend(p["ticket_csat"], p.as_of, by_type=True),

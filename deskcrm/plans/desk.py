@@ -52,19 +52,23 @@ def audit(ticket_audits: DataFrame, mark=None) -> DataFrame:
     return _since(ticket_audits, mark).select("id", "ticket_id", "created_at", "author_id").distinct()
 
 
+def audit_events(ticket_audits: DataFrame, mark=None) -> DataFrame:
+    """Every flattened audit event newer than ``mark``, copies included."""
+    return flatten_struct_array(
+        _since(ticket_audits, mark), "events",
+        fields={"event_id": "id", "field_name": "field_name", "value": "value",
+                "previous_value": "previous_value"},
+        keep={"audit_id": "id"},
+    )
+
+
 def change_event(ticket_audits: DataFrame, mark=None) -> DataFrame:
     """One row per distinct flattened audit event newer than ``mark``.
 
     Copies and re-sends of an audit repeat the same events, so the DISTINCT
     removes them; values stay byte for byte.
     """
-    events = flatten_struct_array(
-        _since(ticket_audits, mark), "events",
-        fields={"event_id": "id", "field_name": "field_name", "value": "value",
-                "previous_value": "previous_value"},
-        keep={"audit_id": "id"},
-    )
-    return events.distinct()
+    return audit_events(ticket_audits, mark).distinct()
 
 
 # Raw columns that the ticket fact uses.
@@ -146,6 +150,22 @@ def ticket_initial_priority(change_event_df: DataFrame, audit_df: DataFrame) ->
             .distinct())
 
 
+def ticket_audit_facts(change_event_df: DataFrame, audit_df: DataFrame) -> DataFrame:
+    """``time_spent`` and ``initial_priority`` of each ticket that has any, as the two products above give them.
+
+    Both come from one pass over the events of the two fields; a second one finds the previous values of
+    the first priority changes. Copies of events change neither, so the events need not be distinct.
+    """
+    spent = (F.col("field_name") == F.lit(TIME_SPENT_FIELD)) & (F.col("value") != F.lit(""))
+    priority = (F.col("field_name") == F.lit(PRIORITY_FIELD)) & (F.col("previous_value") != F.lit(""))
+    per_ticket = (_events_with_ticket(change_event_df.filter(spent | priority), audit_df)
+                  .groupBy("ticket_id")
+                  .agg(F.max(F.when(spent, F.col("value").cast("bigint"))).alias("time_spent"),
+                       F.min(F.when(priority, F.col("event_id"))).alias("event_id")))
+    previous = change_event_df.select("event_id", F.col("previous_value").alias("initial_priority"))
+    return per_ticket.join(previous, "event_id", "left").select("ticket_id", "time_spent", "initial_priority").distinct()
+
+
 def desk_user(users: DataFrame) -> DataFrame:
     return latest_versions(users, "id").select(
         "id", "name", "created_at", "updated_at", "email", "role", "organization_id",
@@ -218,8 +238,7 @@ def ticket_fields(ticket_data_df: DataFrame, fields=tuple(FACT_FIELDS)) -> DataF
 
 
 def ticket(latest: DataFrame, organization_df: DataFrame, desk_user_df: DataFrame,
-           ticket_data_df: DataFrame, initial_priority: DataFrame, metric: DataFrame,
-           time_spent: DataFrame) -> DataFrame:
+           ticket_data_df: DataFrame, metric: DataFrame, audit_facts: DataFrame) -> DataFrame:
     """Wide ticket fact: latest ticket rows left-joined to every ticket dimension.
 
     Every combination of tied dimension values is a row, exactly as a chain of
@@ -239,10 +258,9 @@ def ticket(latest: DataFrame, organization_df: DataFrame, desk_user_df: DataFram
 
     fields = by_ticket(ticket_fields(ticket_data_df), *[n for n, _ in FACT_FIELDS])
     joined = (t.join(fields, "id", "left")
-              .join(by_ticket(initial_priority, "initial_priority"), "id", "left")
+              .join(by_ticket(audit_facts, "initial_priority", "time_spent"), "id", "left")
               .join(by_ticket(metric, "ttfr", "ttr", "solved_at", "agent_wait_time",
-                              "requester_wait_time"), "id", "left")
-              .join(by_ticket(time_spent, "time_spent"), "id", "left"))
+                              "requester_wait_time"), "id", "left"))
     for name, _ in FACT_FIELDS:
         joined = joined.withColumn(name, F.explode_outer(F.coalesce(name, F.array()))).withColumn(
             name, F.col(f"{name}.v"))

@@ -226,7 +226,7 @@ def custom_field_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 def critical_customer_open_tickets(spark: SparkSession, source_dir: str,
                                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     p = _p(spark, source_dir)
-    return reports.critical_customer_open_tickets(p["ticket"], p["organization"], as_of)
+    return reports.critical_customer_open_tickets(p["ticket_without_audits"], p["organization"], as_of)
 
 
 def rep_account_coverage_counts(spark: SparkSession, source_dir: str) -> DataFrame:

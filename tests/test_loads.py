@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskcrm.jobs.loads import SchemaMismatch, validate_extracts
+from deskcrm.jobs.loads import SchemaMismatch, replace_from_csv, validate_extracts
 from deskcrm.jobs.tables import TableStore
 from deskcrm.session import scratch_dir
 from deskcrm.sources.schemas import schema_of
@@ -142,3 +142,14 @@ def test_merge_keeps_to_the_buckets_of_the_table(spark):
     touched = merge_current(store, "t", spark.range(98, 102).selectExpr("id", "2 as _sdc_sequence"), ["id"], current)
     assert store.buckets("t") == 7 and all(name.endswith("-of-7") for name in touched)
     assert sorted(map(tuple, store.read("t").collect())) == [(i, 1 if i < 98 else 2) for i in range(102)]
+
+
+def test_a_sheet_with_a_surplus_field_fails_to_load(spark, tmp_path):
+    sheet = tmp_path / "sheet.csv"
+    store = TableStore(spark, str(tmp_path / "tables"))
+    sheet.write_text('name,id\n"a, b",1\n,2\n')
+    assert sorted(tuple(r) for r in replace_from_csv(spark, str(sheet), store, "sheet").fillna("").collect()) == [("", 2), ("a, b", 1)]
+    sheet.write_text("name,id\na,1\nb,2,3\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        replace_from_csv(spark, str(sheet), store, "sheet")
+    assert store.read("sheet").count() == 2  # the table before is still there

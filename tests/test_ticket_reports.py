@@ -6,8 +6,11 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from support import as_multiset, data_dir
 
+from deskcrm import products
 from deskcrm.plans import crm, desk, reports
+from deskcrm.plans.catalog import Products
 
 DAY = dt.datetime(2026, 3, 10, 12)
 CLOUD, OTHER = "cloud-support@desk.example.com", "someone@else.example"
@@ -24,11 +27,10 @@ def tables(spark):
     users = make([(7, "Ada")], "id long, name string")
     fields = make([(1, 33471847, "p1", None), (1, 33020448, "my-broker-x", None), (1, 33020448, "other", None), (2, 360000036206, "true", True)],
                   "ticket_id long, field_id long, value string, value_binary boolean")
-    initial = make([(1, "p3")], "ticket_id long, initial_priority string")
+    facts = make([(1, "p3", None), (2, None, 45)], "ticket_id long, initial_priority string, time_spent long")
     metric = make([(1, 90, 600, 0), (2, 30, None, 2)], "ticket_id long, ttfr long, ttr long, reopens long").selectExpr(
         "*", "timestamp'2026-03-12 00:00:00' as solved_at", "1 as agent_wait_time", "2 as requester_wait_time")
-    spent = make([(2, 45)], "ticket_id long, time_spent long")
-    return {"ticket": desk.ticket(latest, organization, users, fields, initial, metric, spent).cache(),
+    return {"ticket": desk.ticket(latest, organization, users, fields, metric, facts).cache(),
             "summary": desk.ticket_summary(latest, organization, metric), "organization": organization, "metric": metric}
 
 
@@ -91,3 +93,28 @@ def test_organization_metrics(spark, tables):
     r = found[0]
     assert (r.organization, r.account, r.SE, r.CAM, r.renewal_risk) == ("Ten", "Acme", "Sam", None, "4. N/A")
     assert (r.tickets_l90d, r.bad_csat_l90d, r.last_ticket_submitted) == (1, 1, DAY.date())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_facts_of_audits_equal_the_products_of_their_own(spark, scale):
+    p = Products.over(spark, data_dir(scale))
+    single = p["ticket_initial_priority"].join(p["ticket_time_spent"], "ticket_id", "full").select("ticket_id", "time_spent", "initial_priority")
+    events = desk.audit_events(p.raw.ticket_audits)
+    assert as_multiset(desk.ticket_audit_facts(events, p["audit"]).collect()) == as_multiset(single.collect())
+
+
+def test_tickets_read_the_audits_at_most_three_times(spark):
+    def scans(df) -> int:
+        leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+        return sum("ticket_audits.parquet" in leaves.apply(i).toString() for i in range(leaves.size()))
+
+    folder = data_dir("sf0.001")
+    assert 0 < scans(products.ticket(spark, folder)) <= 3
+    assert scans(products.critical_customer_open_tickets(spark, folder)) == 0
+    assert scans(products.csat_trend(spark, folder)) == 0  # its daily counts are written first
+
+
+def test_critical_tickets_need_no_audits(spark):
+    p = Products.over(spark, data_dir("odd"))
+    with_audits = reports.critical_customer_open_tickets(p["ticket"], p["organization"], dt.date(2027, 1, 1))
+    assert as_multiset(products.critical_customer_open_tickets(spark, data_dir("odd")).collect()) == as_multiset(with_audits.collect())
