@@ -12,10 +12,10 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, StructField
 
-from deskcrm.llm.samples import adam, by_owner, labelled_texts, word_starts
-from deskcrm.llm.tables import blocks, code_points, map_texts
+from deskcrm.llm.samples import adam, by_owner, labelled_texts, lists, word_starts
+from deskcrm.llm.tables import code_points, map_texts
 
 # Labelled documents of each kind that the model is fitted on, at most.
 SAMPLE_PER_CLASS = 4_000
@@ -102,21 +102,26 @@ class QualityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "quality") -> QualityModel:
-    """A model from the labels that ``learn`` admits; without any it gives every text a half."""
-    return fit_texts(*labelled_texts(docs, labels, label, learn, SAMPLE_PER_CLASS))
+    """A model from the labels that ``learn`` admits; without any it gives every text a half.
 
-
-def fit_texts(texts: list[str], good: np.ndarray) -> QualityModel:
-    described, first = [describe([""])], 0
-    for block in blocks(texts):
-        features, owner = describe(block)
-        described.append((features, owner + first))
-        first += len(block)
-    features, owner = (np.concatenate(part) for part in zip(*described[min(1, len(texts)):], strict=True))
-    model = QualityModel(features.shape[1], features.mean(0), features.std(0) + 0.05)
-    if not len(texts):
+    Passages are described on the executors, in about a tenth of the size of their text.
+    """
+    def flat(texts: list[str]) -> list:
+        features, owner = describe(texts)
+        return [[x.ravel() for x in np.split(features, np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1])]]
+
+    sample = labelled_texts(docs, labels, label, learn, SAMPLE_PER_CLASS)
+    described = map_texts(sample, flat, [StructField("features", ArrayType(DoubleType()))], ["doc_id", "label"]).orderBy("doc_id").toArrow()
+    good = described.column("label").to_numpy().astype(float)
+    if not len(good):
+        features, _ = describe([""])
+        model = QualityModel(features.shape[1], features.mean(0), features.std(0) + 0.05)
         model.params[-2][:] = 0
         return model
+    values, lengths = lists(described, "features")
+    features = values.reshape(-1, describe([""])[0].shape[1])
+    owner = np.repeat(np.arange(len(good)), lengths // features.shape[1])
+    model = QualityModel(features.shape[1], features.mean(0), features.std(0) + 0.05)
     # Both kinds weigh alike, however many examples there are of each.
     importance = np.where(good == 1, 0.5 / max(good.sum(), 1), 0.5 / max((1 - good).sum(), 1))
     adam(model.params, lambda _: model.gradients(features, owner, good, importance), 300, 0.03)

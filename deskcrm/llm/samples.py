@@ -1,10 +1,15 @@
-"""A bounded sample of labelled texts to fit a classifier on, and words of text blocks as arrays."""
+"""A bounded sample of labelled texts to fit a classifier on, and words of text blocks as arrays.
+
+The texts of a sample stay on the executors: models turn them into features there, and only
+those come to the driver, which fits them.
+"""
 
 from __future__ import annotations
 
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +19,8 @@ def fold_of(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn: Column, per_class: int) -> tuple[list[str], np.ndarray]:
-    """Texts and 0/1 labels of at most ``per_class`` documents of each label.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn: Column, per_class: int) -> DataFrame:
+    """(doc_id, label, text) of at most ``per_class`` documents of each 0/1 label.
 
     ``learn`` says which rows of ``labels`` may be used. The sample is chosen by a hash of the
     id, so reruns agree; a document labelled twice counts as 1 if either label is; one that
@@ -25,9 +30,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn: Column
              .withColumn("_order", F.xxhash64("doc_id")))
     picked = [known.filter(F.col("label") == y).orderBy("_order", "doc_id").limit(per_class) for y in (0, 1)]
     few = F.broadcast(picked[0].unionByName(picked[1]).drop("_order"))
-    rows = (docs.select("doc_id", "text").join(few, "doc_id").groupBy("doc_id", "label")
-            .agg(F.min("text").alias("text")).orderBy("doc_id").collect())
-    return [r.text or "" for r in rows], np.array([r.label for r in rows], float)
+    return docs.select("doc_id", "text").join(few, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+
+def lists(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and the length of each list."""
+    values = table.column(column).combine_chunks()
+    return values.flatten().to_numpy(zero_copy_only=False), values.value_lengths().to_numpy(zero_copy_only=False)
 
 
 @cache

@@ -16,10 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField
 
-from deskcrm.llm.samples import adam, by_owner, labelled_texts, word_starts
-from deskcrm.llm.tables import blocks, code_points, map_texts
+from deskcrm.llm.samples import adam, by_owner, labelled_texts, lists, word_starts
+from deskcrm.llm.tables import code_points, map_texts, settle
 
 # Labelled documents of each kind that the model is fitted on, at most.
 SAMPLE_PER_CLASS = 4_000
@@ -63,25 +63,42 @@ def _words(texts: list[str]) -> tuple[Words, np.ndarray]:
     return Words(np.array(slots).T.reshape(-1, len(BEGINNINGS)), sentence, np.searchsorted(marks, ends) - 1, ends), marks
 
 
-def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic") -> ToxicityModel:
-    """A model from the labels that ``learn`` admits; without toxic examples it finds nothing toxic."""
-    texts, toxic = labelled_texts(docs, labels, label, learn, SAMPLE_PER_CLASS)
-    return fit_texts(texts, toxic)
+def _slots(texts: list[str]) -> list:
+    """The different word beginnings of each text."""
+    words, _ = _words(texts)
+    pairs = np.unique(words.slots + words.document[words.sentence][:, None] * SLOTS)
+    return [np.split(pairs % SLOTS, np.searchsorted(pairs // SLOTS, np.arange(1, len(texts))))]
 
 
-def fit_texts(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
-    seen, bad = np.zeros(SLOTS), np.zeros(SLOTS)
-    first = 0
-    for block in blocks(texts):
-        words, _ = _words(block)
-        pairs = np.unique(words.slots + words.document[words.sentence][:, None] * SLOTS)
-        slots, labels = pairs % SLOTS, toxic[first + pairs // SLOTS]
-        seen += np.bincount(slots, minlength=SLOTS)
-        bad += np.bincount(slots, labels, SLOTS)
-        first += len(block)
-    share = toxic.mean() if len(toxic) else 0.0
+def _marked_sentences(texts: list[str], column: np.ndarray) -> list:
+    """Of each text, the chosen word beginnings (by ``column``) and which of its marked sentences they are in."""
+    words, _ = _words(texts)
+    found = column[words.slots]
+    word, at = np.nonzero(found >= 0)
+    marked, row = np.unique(words.sentence[word], return_inverse=True)
+    owner = words.document[marked]
+    row = row - np.searchsorted(owner, owner)[row]
+    cuts = np.searchsorted(words.document[words.sentence[word]], np.arange(1, len(texts)))
+    return [np.split(row, cuts), np.split(found[word, at], cuts)]
+
+
+def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic") -> ToxicityModel:
+    """A model from the labels that ``learn`` admits; without toxic examples it finds nothing toxic.
+
+    The driver gets how many texts have each word beginning, SLOTS numbers at most, and then
+    where the chosen ones are.
+    """
+    sample = settle(labelled_texts(docs, labels, label, learn, SAMPLE_PER_CLASS), "toxicity-sample")
+    share = sample.agg(F.avg("label")).first()[0] or 0.0
     if not 0 < share < 1:
         return ToxicityModel(np.full(SLOTS, share, np.float32), -30.0 if share == 0 else 30.0)
+    numbers = ArrayType(LongType())
+    used = map_texts(sample, _slots, [StructField("slots", numbers)], ["label"])
+    counted = (used.select("label", F.explode("slots").alias("slot")).groupBy("slot")
+               .agg(F.count("*").alias("seen"), F.sum("label").alias("bad")).toArrow())
+    seen, bad = np.zeros(SLOTS), np.zeros(SLOTS)
+    for counts, name in ((seen, "seen"), (bad, "bad")):
+        counts[counted.column("slot").to_numpy()] = counted.column(name).to_numpy()
     # Twice a likelihood ratio is the usual measure of association; here its logarithm as it is.
     rate = np.clip(bad / np.maximum(seen, 1), 1e-9, 1 - 1e-9)
     gain = bad * np.log(rate / share) + (seen - bad) * np.log((1 - rate) / (1 - share))
@@ -90,25 +107,24 @@ def fit_texts(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     column[chosen] = np.arange(len(chosen))
 
     # Only sentences with a chosen beginning count: [sentence, column] pairs.
-    rows, columns, owner, first, n = [], [], [], 0, 0
-    for block in blocks(texts):
-        words, _ = _words(block)
-        found = column[words.slots]
-        word, at = np.nonzero(found >= 0)
-        marked, row = np.unique(words.sentence[word], return_inverse=True)
-        rows.append(row + n)
-        columns.append(found[word, at])
-        owner.append(words.document[marked] + first)
-        n += len(marked)
-        first += len(block)
-    rows, columns, owner = map(np.concatenate, (rows, columns, owner))
+    shared = docs.sparkSession.sparkContext.broadcast(column)
+    found = map_texts(sample, lambda texts: _marked_sentences(texts, shared.value),
+                      [StructField("sentences", numbers), StructField("columns", numbers)], ["doc_id", "label"]).orderBy("doc_id").toArrow()
+    toxic = found.column("label").to_numpy().astype(float)
+    rows, lengths = lists(found, "sentences")
+    columns, _ = lists(found, "columns")
+    document = np.repeat(np.arange(len(toxic)), lengths)
+    new = np.ones(len(rows), bool)  # whether a sentence is another than that of the pair before
+    new[1:] = (rows[1:] != rows[:-1]) | (document[1:] != document[:-1])
+    rows, owner = np.cumsum(new) - 1, document[new]
+    n = len(owner)
 
     def gradients(params: list[np.ndarray]) -> list[np.ndarray]:
         weights, bias = params
         z = by_owner(weights[columns], rows, n) + bias
-        clean = by_owner(np.logaddexp(0, z), owner, len(texts))  # -log(1 - score)
-        slope = np.where(toxic == 1, -1 / np.expm1(np.clip(clean, 1e-9, 500)), 1.0) / len(texts)
-        slope = np.maximum(slope, -1e3 / len(texts))
+        clean = by_owner(np.logaddexp(0, z), owner, len(toxic))  # -log(1 - score)
+        slope = np.where(toxic == 1, -1 / np.expm1(np.clip(clean, 1e-9, 500)), 1.0) / len(toxic)
+        slope = np.maximum(slope, -1e3 / len(toxic))
         by_sentence = slope[owner] / (1 + np.exp(-z))
         return [by_owner(by_sentence[rows], columns, len(weights)) + 1e-5 * weights,
                 np.array([by_sentence.sum()])]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from support import data_dir
@@ -25,23 +24,24 @@ def test_held_out_labels(spark, report, label, least):
 CLEAN = ["The harbour opens at dawn.", "Bread needs time to rise.", "A map hangs in the hall.", "Rain fell on the old bridge.", "They sold lamps and chairs."]
 
 
-def rude_model() -> toxicity.ToxicityModel:
+@pytest.fixture(scope="module")
+def rude_model(spark) -> toxicity.ToxicityModel:
     texts = [" ".join(CLEAN[i % 5:] + CLEAN[:i % 3]) for i in range(80)]
     rude = [f"{CLEAN[i % 5]} You vile scum, leave now! {CLEAN[(i + 1) % 5]}" for i in range(80)]
-    return toxicity.fit_texts(texts + rude, np.array([0.0] * 80 + [1.0] * 80))
+    docs = spark.createDataFrame(list(enumerate(texts + rude)), "doc_id long, text string")
+    return toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id >= 80) as toxic"), F.lit(True))
 
 
-def test_a_clean_text_stays_clean_at_any_length():
+def test_a_clean_text_stays_clean_at_any_length(rude_model):
     novel = " ".join(CLEAN * 4_000)
-    scores, spans = toxicity.score_texts([novel, f"{novel} You vile scum, leave now!"], rude_model())
+    scores, spans = toxicity.score_texts([novel, f"{novel} You vile scum, leave now!"], rude_model)
     assert scores[0] == 0 and spans[0] == ""
     assert scores[1] > toxicity.THRESHOLD and spans[1].count(":") == 1
 
 
-def test_the_offending_sentence_is_located():
-    model = rude_model()
+def test_the_offending_sentence_is_located(rude_model):
     text = "😀 Bread needs time. You vile scum, leave now! Rain fell."
-    scores, spans = toxicity.score_texts([text, "Rain fell on the map.", ""], model)
+    scores, spans = toxicity.score_texts([text, "Rain fell on the map.", ""], rude_model)
     assert scores[0] > 0.7 > scores[1] >= scores[2] == 0
     start, end = map(int, spans[0].split(":"))
     assert text[start:end].strip() == "You vile scum, leave now!"

@@ -52,3 +52,18 @@ def test_components_and_odd_vectors(spark):
     wanted = sorted((r.vec_id, int(degree[i]), stored[roots[i]].vec_id) for i, r in enumerate(stored))
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in near_vectors(vectors).collect()) == wanted
     assert near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_recall_among_thousands_of_one_label(spark):
+    """Pairs lie just above and just below the least cosine, among unrelated vectors of their label."""
+    rng = np.random.default_rng(11)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    first, aside = unit(rng.normal(size=(4_000, 48))), rng.normal(size=(4_000, 48))
+    aside = unit(aside - (aside * first).sum(1, keepdims=True) * first)
+    cosine = np.where(np.arange(4_000) % 2, 0.935, 0.925)[:, None]
+    both = np.concatenate([first, cosine * first + np.sqrt(1 - cosine**2) * aside])
+    vectors = spark.createDataFrame([(i, v.tolist(), 7) for i, v in enumerate(both)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(vectors).collect()}
+    linked = [i for i in range(4_000) if found[i + 4_000] == (1, i)]
+    assert len(linked) >= 0.9 * 2_000 and all(i % 2 for i in linked)
+    assert sum(n for n, _ in found.values()) == 2 * len(linked)
