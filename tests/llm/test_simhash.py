@@ -66,6 +66,20 @@ def test_links_hold_all_near_fingerprints_together(spark):
     assert plain_components(nodes, found) == plain_components(nodes, links)
 
 
+def test_chance_meetings_emit_nothing(spark, capsys):
+    """Fingerprints that share half their bits, but differ in many others, are out of the search before it grows."""
+    rng = random.Random(4)
+    pairs = [(low, low | rng.getrandbits(28) << 33) for low in (rng.getrandbits(33) for _ in range(20))]
+    crowd = [7 | rng.getrandbits(31) << 33 for _ in range(5)]
+    near = [1 << 40, 1 << 41]
+    left = spark.createDataFrame([(signed(v),) for v in [*crowd, *near, *(v for p in pairs for v in p)]], "fingerprint long")
+    for blocks in simhash.BLOCKS:
+        left = simhash._with_company(left, blocks)
+    assert {r[0] for r in left.collect()} == set(near)
+    simhash.near_links(left).explain()
+    assert "BroadcastHashJoin [variant" not in capsys.readouterr().out
+
+
 def check(docs):
     rows = docs.select("doc_id", "text").collect()
     prints = [plain_fingerprint(r.text) for r in rows]
