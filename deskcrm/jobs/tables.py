@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskcrm.operators.joins import planned_size, source_size
-from deskcrm.session import checkpoint_dir
+from deskcrm.session import scratch_dir
 
 BUCKET_COLUMN = "_bucket"
 VERSION, COMPLETE = "version-", "_complete"
@@ -145,8 +145,13 @@ class TableStore:
         """Replace only the buckets present in ``df`` (which carries ``_bucket``).
 
         The new contents usually derive from the old ones, and Spark refuses to
-        overwrite files a plan is still reading; they are therefore checkpointed
-        to the shared checkpoint folder first, which also cuts the lineage.
+        overwrite files a plan is still reading; they are therefore written to a
+        folder of their own first, which is removed once they are in the table.
         """
-        checkpoint_dir(self.spark)
-        return self._write(df.checkpoint(eager=True), name, self.current(name), "overwrite", [BUCKET_COLUMN], "dynamic")
+        staged = f"{scratch_dir(self.spark, 'buckets')}/rows"
+        df.write.parquet(staged)
+        rows = self._write(self.spark.read.schema(df.schema).parquet(staged), name, self.current(name), "overwrite",
+                           [BUCKET_COLUMN], "dynamic")
+        folder, fs = self._hadoop(staged)
+        fs.delete(folder, True)
+        return rows

@@ -12,7 +12,7 @@ from deskcrm.jobs.merge import merge_current
 from deskcrm.jobs.publish import publish
 from deskcrm.jobs.tables import TableStore
 from deskcrm.operators.versions import latest_versions
-from deskcrm.session import scratch_dir
+from deskcrm.session import checkpoint_dir, scratch_dir
 
 
 def ids(df) -> list[int]:
@@ -65,3 +65,13 @@ def test_a_table_grown_by_merges_gets_more_buckets(spark, monkeypatch):
         numbers.append(store.buckets("t"))
     assert numbers[-1] >= 2 * numbers[0]
     assert sorted((r["id"], r["_sdc_sequence"]) for r in store.read("t").collect()) == [(i, min(i // 400, 3)) for i in range(1650)]
+
+
+def test_merges_leave_no_second_copy(spark):
+    """The rows that replace buckets are written aside first, and don't stay there."""
+    store = TableStore(spark, scratch_dir(spark, "copies"))
+    store.overwrite_bucketed("t", spark.range(50), ["id"], 4)
+    before = store._entries(checkpoint_dir(spark))
+    store.replace_buckets("t", store.read_bucketed("t").filter("id < 25"))
+    new = set(store._entries(checkpoint_dir(spark))) - set(before)
+    assert [store._entries(f"{checkpoint_dir(spark)}/{n}") for n in new] == [[]]
