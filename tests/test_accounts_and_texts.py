@@ -103,3 +103,10 @@ def test_tickets_with_the_same_words_are_all_answered(spark):
     found = texts.similar_solved_tickets(spark.createDataFrame(rows, "id long, status string, subject string, description string"))
     per_ticket = found.groupBy("ticket_id").agg(F.count_distinct("similar_ticket_id").alias("n"), F.min("similarity").alias("s")).collect()
     assert {(r.ticket_id, r.n, r.s) for r in per_ticket} == {(i, 5, 1.0) for i in range(10)}
+
+
+def test_similar_tickets_broadcast_no_word_lists(spark):
+    rows = [(i, "open" if i % 2 else "solved", "Disk full", f"on broker {i % 7} since monday") for i in range(40)]
+    found = texts.similar_solved_tickets(spark.createDataFrame(rows, "id long, status string, subject string, description string"))
+    assert found.count() == 100
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
