@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import xxhash
+from support import physical_plan, plan_nodes
 
 from deskcrm.llm import simhash
 from deskcrm.llm.links import connected_components
@@ -113,5 +114,18 @@ def test_one_row_of_each_group_stays(odd_docs, no_docs):
     assert simhash.without_copies(no_docs).count() == 0
 
 
+def test_whole_texts_are_shuffled_once(spark, odd_docs):
+    """Also when the rows to keep are too many to broadcast."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(simhash.without_copies(odd_docs))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    carried = [[n.output().apply(i).dataType().simpleString() for i in range(n.output().size())]
+               for n in plan_nodes(plan) if n.nodeName() == "Exchange"]
+    assert sum(any("text:string" in kind for kind in kinds) for kinds in carried) == 1
+
+
 def test_report(spark, sf0001):
     assert near_duplicate_documents(spark, sf0001).filter("fingerprint not rlike '^[0-9a-f]{16}$'").count() == 0

@@ -50,3 +50,17 @@ def duckdb_rows(source_dir: str, sql: str, tables=RAW_TABLES) -> tuple[list[str]
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
+
+
+def plan_nodes(plan, through_exchanges: bool = True):
+    """The nodes of a physical plan, from the top; without ``through_exchanges`` none below a shuffle."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    yield plan
+    if through_exchanges or plan.nodeName() != "Exchange":
+        for i in range(plan.children().size()):
+            yield from plan_nodes(plan.children().apply(i), through_exchanges)
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan()
