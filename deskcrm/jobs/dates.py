@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskcrm.jobs.tables import BUCKET_COLUMN, TableStore
-from deskcrm.operators.nested import flatten_struct_array
 from deskcrm.plans import desk
 
 EVENTS, AUDITS = "change_event_by_date", "audit_by_date"
@@ -25,11 +24,8 @@ def _first_day(period: str) -> Column:
 
 def _by_date(arrived: DataFrame, day: Column) -> dict[str, DataFrame]:
     """Change events and audit headers, with the date of their audit."""
-    events = flatten_struct_array(
-        arrived.withColumn(BUCKET_COLUMN, day), "events",
-        fields={"event_id": "id", "field_name": "field_name", "value": "value", "previous_value": "previous_value"},
-        keep={"audit_id": "id", BUCKET_COLUMN: BUCKET_COLUMN})
-    return {EVENTS: events.distinct(), AUDITS: desk.audit(arrived).withColumn(BUCKET_COLUMN, day)}
+    events = desk.change_event(arrived.withColumn(BUCKET_COLUMN, day), keep=[BUCKET_COLUMN])
+    return {EVENTS: events, AUDITS: desk.audit(arrived).withColumn(BUCKET_COLUMN, day)}
 
 
 def load_arrivals(arrived: DataFrame, store: TableStore, period: str = "day") -> DataFrame:

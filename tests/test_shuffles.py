@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
 from support import physical_plan, plan_nodes
 
-from deskcrm.jobs import desk
+from deskcrm.jobs import dates, desk
+from deskcrm.jobs.tables import BUCKET_COLUMN
+from deskcrm.sources.schemas import schema_of
 
 EVENTS = "audit_id long, event_id long, field_name string, value string, previous_value string"
 
@@ -22,3 +27,16 @@ def test_only_events_of_shared_audits_are_compared(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert shuffles
     assert all("LeftSemi" in n.toString() for n in shuffles)
+
+
+def test_events_by_date_are_distinct_without_a_shuffle_of_all(spark):
+    """A copy and a repeated event add nothing; an audit sent again with another date stands in both months."""
+    day, later = dt.datetime(2026, 1, 5), dt.datetime(2026, 2, 5)
+    said = [(1, "Comment", None, "hello", None), (1, "Comment", None, "hello", None), (2, "Change", "status", "open", "new")]
+    rows = [(i, 1, at, 5, "web", said, at, i) for i, at in ((1, day), (2, day), (2, day), (3, day), (3, later))]
+    audits = spark.createDataFrame(rows, schema_of("ticket_audits"))
+    events = dates._by_date(audits, dates._first_day("month"))[dates.EVENTS]
+    found = sorted((r["audit_id"], r["event_id"], r[BUCKET_COLUMN]) for r in events.collect())
+    assert found == sorted((i, e, m) for i, m in ((1, "2026-01-01"), (2, "2026-01-01"), (3, "2026-01-01"), (3, "2026-02-01")) for e in (1, 2))
+    assert events.filter(F.col("value") == "hello").count() == 4
+    assert any(n.nodeName() == "Generate" for n in plan_nodes(physical_plan(events), through_exchanges=False))
