@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from deskcrm.jobs.tables import TableStore
-from deskcrm.operators.joins import broadcast_if_small
+from deskcrm.operators.joins import broadcast_if_small, written
 from deskcrm.sources.raw import RawTables
 
 
@@ -29,9 +29,10 @@ def erase_people(source: RawTables | TableStore, people: DataFrame, target: Tabl
     The source isn't touched, and a run on the copies changes nothing more. Returns, per table, the
     ``rows`` of the copy, and how many rows were ``removed`` or had a text ``blanked``.
     """
-    ids = people.select("id").dropna().distinct()
-    tickets = source.read("tickets").join(
-        broadcast_if_small(ids.withColumnRenamed("id", "requester_id")), "requester_id", "left_semi").select("id").distinct()
+    # Written, so that the planner knows how few they are and large tables needn't be shuffled to find them.
+    ids = written(people.select("id").dropna().distinct(), "people")
+    tickets = written(source.read("tickets").join(
+        broadcast_if_small(ids.withColumnRenamed("id", "requester_id")), "requester_id", "left_semi").select("id").distinct(), "their-tickets")
     hidden = {}  # by table: its rows with _gone and _blank, and the columns that a blank row gets
 
     users = _marked(source.read("users"), ids, "id", "_gone").withColumn("_blank", F.lit(False))
@@ -57,6 +58,6 @@ def erase_people(source: RawTables | TableStore, people: DataFrame, target: Tabl
         copy = counted.filter(~gone).select(*[
             F.when(F.col("_blank"), blank[c.name].cast(c.dataType)).otherwise(F.col(c.name)).alias(c.name)
             if c.name in blank else F.col(c.name) for c in columns])
-        written = target.overwrite(table, copy)
-        report.append((table, written, int(seen.get["removed"]), int(seen.get["blanked"])))
+        copied = target.overwrite(table, copy)
+        report.append((table, copied, int(seen.get["removed"]), int(seen.get["blanked"])))
     return people.sparkSession.createDataFrame(report, "table string, rows bigint, removed bigint, blanked bigint")

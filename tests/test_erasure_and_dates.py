@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from support import as_multiset, data_dir
 
 from deskcrm import products
-from deskcrm.jobs import dates
+from deskcrm.jobs import dates, erasure
 from deskcrm.jobs.erasure import erase_people
 from deskcrm.jobs.tables import BUCKET_COLUMN, TableStore
+from deskcrm.operators.joins import planned_size
 from deskcrm.session import scratch_dir
 from deskcrm.sources.raw import RawTables
 from deskcrm.sources.schemas import schema_of
@@ -24,6 +25,19 @@ def rows(df):
     return as_multiset(df.collect())
 
 
+def test_few_people_are_planned_as_few(spark, monkeypatch):
+    """However many tickets there are, those of one person are few enough to broadcast."""
+    def table(name, n=0):
+        given = {"id": F.col("id"), "requester_id": F.col("id")}
+        return spark.range(n).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema_of(name)])
+
+    sizes = []
+    monkeypatch.setattr(erasure, "broadcast_if_small", lambda df: sizes.append(planned_size(df)) or df)
+    raw = {"tickets": table("tickets", 50_000), **{t: table(t) for t in ("users", "ticket_audits", "satisfaction_ratings")}}
+    erase_people(SimpleNamespace(read=raw.get), spark.createDataFrame([(7,)], "id long"), TableStore(spark, scratch_dir(spark, "erased")))
+    assert max(sizes) < 50_000
+
+
 def test_people_and_their_texts_go(spark):
     """User 1 is to go; all people and texts are made up."""
     def table(name, *given):
