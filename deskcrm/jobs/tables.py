@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskcrm.operators.joins import planned_size, source_size
+from deskcrm.operators.joins import PARQUET, planned_size, source_size
 from deskcrm.session import scratch_dir
 
 BUCKET_COLUMN = "_bucket"
@@ -114,7 +114,7 @@ class TableStore:
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", replace)
-        writer.parquet(folder)
+        writer.options(**PARQUET).parquet(folder)
         return int(seen.get["rows"])
 
     def _replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
@@ -149,7 +149,7 @@ class TableStore:
         folder of their own first, which is removed once they are in the table.
         """
         staged = f"{scratch_dir(self.spark, 'buckets')}/rows"
-        df.write.parquet(staged)
+        df.write.options(**PARQUET).parquet(staged)
         rows = self._write(self.spark.read.schema(df.schema).parquet(staged), name, self.current(name), "overwrite",
                            [BUCKET_COLUMN], "dynamic")
         folder, fs = self._hadoop(staged)

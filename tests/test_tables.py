@@ -11,6 +11,7 @@ from deskcrm.jobs import tables
 from deskcrm.jobs.merge import merge_current
 from deskcrm.jobs.publish import publish
 from deskcrm.jobs.tables import TableStore
+from deskcrm.operators.joins import planned_size, written
 from deskcrm.operators.versions import latest_versions
 from deskcrm.session import checkpoint_dir, scratch_dir
 
@@ -75,3 +76,12 @@ def test_merges_leave_no_second_copy(spark):
     store.replace_buckets("t", store.read_bucketed("t").filter("id < 25"))
     new = set(store._entries(checkpoint_dir(spark))) - set(before)
     assert [store._entries(f"{checkpoint_dir(spark)}/{n}") for n in new] == [[]]
+
+
+def test_long_texts_take_little_room(spark, tmp_path):
+    """Made-up texts of random hex digits take little over half a byte for each digit."""
+    texts = spark.range(0, 2000, 1, 1).select(F.expr("concat_ws('', transform(sequence(1, 40), i -> sha2(concat(id, '-', i), 256)))").alias("text"))
+    store = TableStore(spark, str(tmp_path))
+    store.overwrite("texts", texts)
+    assert planned_size(store.read("texts")) < 0.6 * 2000 * 40 * 64
+    assert planned_size(written(texts, "texts")) < 0.6 * 2000 * 40 * 64
