@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 from support import physical_plan, plan_nodes
 
 from deskcrm.jobs import dates, desk
-from deskcrm.jobs.tables import BUCKET_COLUMN
+from deskcrm.jobs.tables import BUCKET_COLUMN, TableStore
+from deskcrm.operators import joins
 from deskcrm.sources.schemas import schema_of
 
 EVENTS = "audit_id long, event_id long, field_name string, value string, previous_value string"
@@ -40,3 +42,28 @@ def test_events_by_date_are_distinct_without_a_shuffle_of_all(spark):
     assert found == sorted((i, e, m) for i, m in ((1, "2026-01-01"), (2, "2026-01-01"), (3, "2026-01-01"), (3, "2026-02-01")) for e in (1, 2))
     assert events.filter(F.col("value") == "hello").count() == 4
     assert any(n.nodeName() == "Generate" for n in plan_nodes(physical_plan(events), through_exchanges=False))
+
+
+def test_rows_of_many_keys_are_picked_without_a_shuffle(spark, monkeypatch):
+    """Keys in both lists are wanted; rows without a key, and keys only in the other list, are not."""
+    rows = spark.range(5000).selectExpr("if(id = 0, null, id * 7919) AS id", "cast(id AS string) AS text")
+    wanted, others = rows.filter("text % 10 < 7").select("id"), rows.filter("text % 10 >= 6").select("id")
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    found = joins.rows_of_keys(rows, "id", wanted, others)
+    assert found.columns == rows.columns
+    assert sorted(int(r["text"]) for r in found.collect()) == [i for i in range(1, 5000) if i % 10 < 7]
+    assert not [n for n in plan_nodes(physical_plan(found)) if n.nodeName() == "Exchange"]
+
+
+def test_backfill_shuffles_no_texts_when_many_audits_are_missing(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2026, 1, 5)
+    rows = [(i, 1, at, 5, "web", [(i, "Comment", None, f"hello {i}", None)], at, i) for i in range(300)]
+    audits = spark.createDataFrame(rows, schema_of("ticket_audits"))
+    raw, store = SimpleNamespace(spark=spark, ticket_audits=audits), TableStore(spark, str(tmp_path))
+    desk.bootstrap_load(SimpleNamespace(spark=spark, ticket_audits=audits.filter("id < 100")), store)
+    picked, pick = [], joins.rows_of_keys
+    monkeypatch.setattr(desk, "rows_of_keys", lambda *args: picked.append(pick(*args)) or picked[-1])
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    assert [tuple(r) for r in desk.backfill_late_audits(raw, store).collect()] == [("change_event", 200, 300), ("audit", 200, 300)]
+    assert [tuple(r)[1:] for r in desk.backfill_late_audits(raw, store).collect()] == [(0, 300)] * 2
+    assert not [n for n in plan_nodes(physical_plan(picked[0])) if n.nodeName() == "Exchange"]
